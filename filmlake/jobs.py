@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
+from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
+from filmlake.plans.audit import report_unknown_people
+from filmlake.session import new_run_dir
 
 AS_OF_YEAR_SETTING = "spark.filmlake.asOfYear"
 DEFAULT_AS_OF_YEAR = 2021
@@ -128,3 +131,74 @@ def prolific_soundtrack_producers(spark: SparkSession, folder: str) -> DataFrame
 
 def actors_matching_crew_size(spark: SparkSession, folder: str) -> DataFrame:
     return R.actors_matching_crew_size(open_catalog(spark, folder))
+
+
+# --- table builds ---------------------------------------------------------------------------------
+
+def build_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).base_titles
+
+
+def titles_with_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).episodes
+
+
+def titles_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).ratings
+
+
+def build_title_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).title_genres
+
+
+def build_alt_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).alt_titles
+
+
+def build_people(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).people
+
+
+def build_person_professions(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).person_professions
+
+
+def build_person_known_for(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).person_known_for
+
+
+def build_principals(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits of known titles; credits of unknown people are kept and reported."""
+    c = open_catalog(spark, folder)
+    report_unknown_people(c.principals, c.people, "principals")
+    return c.principals
+
+
+def build_directors(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).directors
+
+
+def build_writers(spark: SparkSession, folder: str) -> DataFrame:
+    return open_catalog(spark, folder).writers
+
+
+def build_person_awards(spark: SparkSession, folder: str) -> DataFrame:
+    """Award rows with a boolean winner flag; rows of unknown people are kept and reported."""
+    c = open_catalog(spark, folder)
+    report_unknown_people(c.person_awards, c.people, "person_awards")
+    return c.person_awards
+
+
+def fetch_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolve release dates from stored lookup answers, write them as CSV and return the rows."""
+    c = open_catalog(spark, folder)
+    path = new_run_dir(spark, "release_dates") + "/release_dates.csv"
+    return write_release_dates(c, path)
+
+
+def apply_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the release-date CSV, read it back and attach each title's date as text."""
+    c = open_catalog(spark, folder)
+    path = new_run_dir(spark, "release_dates") + "/release_dates.csv"
+    write_release_dates(c, path)
+    return titles_with_release_dates(c, read_release_dates(spark, path))

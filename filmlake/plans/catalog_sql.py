@@ -104,3 +104,79 @@ c_awards as (
 
 
 CATALOG_CTES_SQL = catalog_ctes(2021)
+
+
+# --- reference SQL of the single-table builds ---------------------------------------------------
+
+BUILD_TITLES_SQL = CATALOG_CTES_SQL + "select * from c_titles_base"
+
+BUILD_TITLE_GENRES_SQL = CATALOG_CTES_SQL + "select tconst, genre from c_title_genres"
+
+BUILD_ALT_TITLES_SQL = CATALOG_CTES_SQL + "select * from c_alt_titles"
+
+BUILD_PEOPLE_SQL = CATALOG_CTES_SQL + "select * from c_people"
+
+BUILD_PERSON_PROFESSIONS_SQL = CATALOG_CTES_SQL + "select * from c_person_professions"
+
+BUILD_PERSON_KNOWN_FOR_SQL = CATALOG_CTES_SQL + "select * from c_person_known_for"
+
+BUILD_PRINCIPALS_SQL = CATALOG_CTES_SQL + "select * from c_principals"
+
+BUILD_DIRECTORS_SQL = CATALOG_CTES_SQL + "select * from c_directors"
+
+BUILD_WRITERS_SQL = CATALOG_CTES_SQL + "select * from c_writers"
+
+BUILD_PERSON_AWARDS_SQL = CATALOG_CTES_SQL + "select * from c_person_awards"
+
+TITLES_WITH_RATINGS_SQL = CATALOG_CTES_SQL + "select tconst, rating from c_titles"
+
+TITLES_WITH_EPISODES_SQL = CATALOG_CTES_SQL + """,
+links as (
+  select tconst, parent_tconst, season_number, episode_number from (
+    select *, row_number() over (partition by tconst order by parent_tconst desc nulls last,
+             season_number desc nulls last, episode_number desc nulls last) as rn
+    from d_title_episode where parent_tconst in (select tconst from c_titles_base)) where rn = 1)
+select t.tconst, l.parent_tconst, l.season_number, l.episode_number
+from c_titles_base t left join links l on l.tconst = t.tconst
+"""
+
+
+def _release_case() -> str:
+    lists = [("movie_results", "Movie", "release_date"), ("tv_results", "TV Series", "first_air_date"),
+             ("tv_episode_results", "Episode", "air_date")]
+    kind, date = ["case when keys is null then null"], ["case when keys is null then null"]
+    for name, label, key in lists:
+        items = f"json_extract(body, '$.{name}')"
+        size = f"(case when json_type({items}) = 'ARRAY' then json_array_length({items}) else 0 end)"
+        first = f"json_extract(body, '$.{name}[0]')"
+        has_key = f"(json_type({first}) = 'OBJECT' and list_contains(json_keys({first}), '{key}'))"
+        kind.append(f"when not list_contains(keys, '{name}') then null "
+                    f"when {size} > 0 then case when {has_key} then '{label}' end")
+        date.append(f"when not list_contains(keys, '{name}') then null "
+                    f"when {size} > 0 then case when {has_key} then "
+                    f"nullif(json_extract_string({first}, '$.{key}'), '') end")
+    return " ".join(kind) + " end", " ".join(date) + " end"
+
+
+_KIND_SQL, _DATE_SQL = _release_case()
+
+RELEASE_DATES_CTES_SQL = CATALOG_CTES_SQL + f""",
+latest as (
+  select tconst, body from (
+    select *, row_number() over (partition by tconst order by fetched_at desc, body desc) as rn
+    from lookup_responses where tconst in (select tconst from c_titles_base)) where rn = 1),
+parsed as (
+  select tconst, body,
+         case when json_valid(body) and json_type(body) = 'OBJECT' then json_keys(body) end as keys
+  from latest),
+c_release_dates as (
+  select tconst, title_type, release_date from (
+    select tconst, {_KIND_SQL} as title_type, {_DATE_SQL} as release_date from parsed)
+  where title_type is not null)
+"""
+
+FETCH_RELEASE_DATES_SQL = RELEASE_DATES_CTES_SQL + "select * from c_release_dates"
+
+APPLY_RELEASE_DATES_SQL = RELEASE_DATES_CTES_SQL + """
+select t.tconst, r.release_date from c_titles_base t left join c_release_dates r on r.tconst = t.tconst
+"""
