@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,3 +53,8 @@ def normalize_text_value(text: str | None) -> str | None:
 def normalize_text(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`normalize_text_value` over an Arrow batch."""
     return texts.map(normalize_text_value, na_action="ignore")
+
+
+# Ship this module's functions to Python workers by value, so the vectorised normaliser runs on
+# executors that do not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

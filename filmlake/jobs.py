@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake.plans import analytics as A
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
 from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
@@ -202,3 +203,61 @@ def apply_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "release_dates") + "/release_dates.csv"
     write_release_dates(c, path)
     return titles_with_release_dates(c, read_release_dates(spark, path))
+
+
+# --- catalogue views ---------------------------------------------------------------------------------
+
+def title_page_view(spark: SparkSession, folder: str) -> DataFrame:
+    return A.title_page_view(open_catalog(spark, folder))
+
+
+def person_filmography(spark: SparkSession, folder: str) -> DataFrame:
+    return A.person_filmography(open_catalog(spark, folder))
+
+
+def person_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return A.person_profile(open_catalog(spark, folder))
+
+
+def series_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return A.series_season_summary(open_catalog(spark, folder))
+
+
+def genre_decade_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return A.genre_decade_stats(open_catalog(spark, folder))
+
+
+def title_search(spark: SparkSession, folder: str, q: str = "lantern") -> DataFrame:
+    return A.title_search(open_catalog(spark, folder), q)
+
+
+def actor_director_collaborations(spark: SparkSession, folder: str) -> DataFrame:
+    return A.actor_director_collaborations(open_catalog(spark, folder))
+
+
+def co_star_pairs(spark: SparkSession, folder: str, min_shared: int = 3) -> DataFrame:
+    return A.co_star_pairs(open_catalog(spark, folder), min_shared)
+
+
+def busiest_people_per_year(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return A.busiest_people_per_year(open_catalog(spark, folder), k)
+
+
+def duplicate_person_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_person_candidates(open_catalog(spark, folder))
+
+
+def award_summary_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    return A.award_summary_per_person(open_catalog(spark, folder))
+
+
+def release_year_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return A.release_year_mismatch(open_catalog(spark, folder))
+
+
+def region_title_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.region_title_counts(open_catalog(spark, folder))
+
+
+def duplicate_update_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return A.duplicate_update_keys(open_catalog(spark, folder))
