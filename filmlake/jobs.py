@@ -12,8 +12,12 @@ from filmlake.plans import analytics as A
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
 from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
-from filmlake.plans.audit import report_unknown_people
-from filmlake.session import new_run_dir
+from filmlake.plans import suite
+from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
+from filmlake.plans.maintenance import write_catalog
+from filmlake.session import new_run_dir, work_dir
+from filmlake.sources.catalog_store import CatalogStore
+from filmlake.sources.raw import RawTables
 
 AS_OF_YEAR_SETTING = "spark.filmlake.asOfYear"
 DEFAULT_AS_OF_YEAR = 2021
@@ -261,3 +265,37 @@ def region_title_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_update_keys(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_update_keys(open_catalog(spark, folder))
+
+
+# --- loading, auditing and the report suite ---------------------------------------------------------
+
+def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rebuild of the ten tables from the raw inputs, published only when every key holds.
+
+    Release dates go through their CSV file as the lookup job writes it. The catalogue lives under
+    ``<shared folder>/catalog``; returns table_name, row_count and key_violations.
+    """
+    raw = RawTables.from_folder(spark, folder)
+    dates_path = new_run_dir(spark, "release_dates") + "/release_dates.csv"
+    write_release_dates(Catalog(raw, as_of_year(spark)), dates_path)
+    c = Catalog(raw, as_of_year(spark), release_dates=read_release_dates(spark, dates_path))
+    stats, _ = write_catalog(spark, f"{work_dir(spark)}/catalog", c.tables())
+    return stats
+
+
+def audit_catalog_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_key_violations(open_catalog(spark, folder).tables())
+
+
+def audit_catalog_references(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_reference_violations(open_catalog(spark, folder).tables())
+
+
+def run_report_suite(spark: SparkSession, folder: str, director: str = BUSY_DIRECTOR) -> DataFrame:
+    """Build and stage the catalogue once, then run and write the twenty reports over it."""
+    raw = RawTables.from_folder(spark, folder)
+    run = new_run_dir(spark, "report_suite")
+    write_catalog(spark, f"{run}/catalog", Catalog(raw, as_of_year(spark)).tables(), require_valid_keys=False)
+    staged = CatalogStore(spark, f"{run}/catalog").read_all()
+    c = Catalog(raw, as_of_year(spark), tables=staged)
+    return suite.run_report_suite(spark, c, f"{run}/reports", as_of_year(spark), director)
