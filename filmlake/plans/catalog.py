@@ -17,6 +17,7 @@ from filmlake.functions.lookup import release_info
 from filmlake.operators.integrity import prune_orphans
 from filmlake.operators.relational import bridge, latest_per_key
 from filmlake.schemas import CATALOG_TABLES
+from filmlake.sources.dumps import decode_dump
 from filmlake.sources.raw import MissingInputError, RawTables
 
 # --- title builds ---------------------------------------------------------------------------
@@ -173,6 +174,22 @@ class Catalog:
                                                  "is_adult", "start_year", "end_year", "runtime")
         return build_titles(self._input("title_basics"))
 
+    def titles_of_type(self, *types: str, rated: bool = False) -> DataFrame:
+        """Typed titles (with their rating when ``rated``) whose title_type is one of ``types``.
+
+        A value free of backslashes and control characters decodes to itself only from the same
+        raw text, so the type test is applied to the raw dump column before decoding. That keeps it
+        a plain comparison Spark hands to the Parquet reader instead of one over decoded text.
+        """
+        if "titles" in self._preset or not all(_plain_text(t) for t in types):
+            source = self.rated_titles if rated else self.base_titles
+            return source.where(F.col("title_type").isin(*types))
+        basics = self.raw.stored("title_basics").where(F.col("title_type").isin(*types))
+        typed = build_titles(decode_dump(basics, "title_basics"))
+        if rated:
+            typed = with_columns_from(typed, rating_per_title(self._input("title_ratings")), ["rating"])
+        return typed
+
     @cached_property
     def ratings(self) -> DataFrame:
         """(tconst, rating) for every title."""
@@ -281,6 +298,10 @@ class Catalog:
         return {name: self.table(name) for name in CATALOG_TABLES}
 
 
+def _plain_text(value: str) -> bool:
+    return not any(ch in value for ch in ("\\", "\t", "\n", "\r"))
+
+
 _DUMP_NAMES = {"title_basics", "title_akas", "name_basics", "title_episode", "title_ratings",
                "title_principals", "title_crew"}
 
