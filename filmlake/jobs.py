@@ -12,6 +12,8 @@ from filmlake.plans import analytics as A
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
 from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
+from filmlake.plans import graph as G
+from filmlake.plans import sketches as S
 from filmlake.plans import suite
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
 from filmlake.plans.maintenance import write_catalog
@@ -267,6 +269,34 @@ def duplicate_update_keys(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_update_keys(open_catalog(spark, folder))
 
 
+# --- collaboration graphs ---------------------------------------------------------------------------
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    return G.collaboration_components(open_catalog(spark, folder))
+
+
+def collaboration_distance(spark: SparkSession, folder: str, source: str = "nm0000004") -> DataFrame:
+    return G.collaboration_distance(open_catalog(spark, folder), source)
+
+
+def person_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return G.person_rank(open_catalog(spark, folder))
+
+
+# --- approximate statistics -------------------------------------------------------------------------
+
+def approx_distinct_people_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_distinct_people_per_genre(open_catalog(spark, folder))
+
+
+def approx_runtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_runtime_quantiles(open_catalog(spark, folder))
+
+
+def approx_heavy_credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    return S.heavy_credited_people(open_catalog(spark, folder))
+
+
 # --- loading, auditing and the report suite ---------------------------------------------------------
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:
