@@ -43,11 +43,10 @@ class CatalogStore:
                 found.append(int(name[:-5]))
         return sorted(found)
 
-    def manifest(self, version: int | None = None) -> dict[str, str]:
-        """Table name to absolute folder, for ``version`` or the latest; empty when nothing is written."""
+    def _read_manifest(self, version: int | None) -> dict:
         versions = self.versions()
         if not versions:
-            return {}
+            return {"tables": {}, "meta": {}}
         version = versions[-1] if version is None else version
         stream = self._fs.open(self._Path(f"{self._manifest_dir()}/{version}.json"))
         try:
@@ -55,15 +54,29 @@ class CatalogStore:
             text = "".join(iter(reader.readLine, None))
         finally:
             stream.close()
-        return {name: f"{self.root}/{rel}" for name, rel in json.loads(text)["tables"].items()}
+        return json.loads(text)
 
-    def commit(self, changed: dict[str, str]) -> int:
-        """Publish a new version in which ``changed`` tables point at their new folders."""
-        current = {name: path[len(self.root) + 1:] for name, path in self.manifest().items()}
+    def manifest(self, version: int | None = None) -> dict[str, str]:
+        """Table name to absolute folder, for ``version`` or the latest; empty when nothing is written."""
+        return {name: f"{self.root}/{rel}" for name, rel in self._read_manifest(version)["tables"].items()}
+
+    def meta(self, version: int | None = None) -> dict:
+        """Values published with a version, such as the last stream batch applied."""
+        return self._read_manifest(version).get("meta", {})
+
+    def commit(self, changed: dict[str, str], removed: list[str] | tuple[str, ...] = (),
+               meta: dict | None = None) -> int:
+        """Publish a new version in which ``changed`` tables point at their new folders and
+        ``removed`` tables are gone; ``meta`` replaces the published values when given."""
+        previous = self._read_manifest(None)
+        current = dict(previous["tables"])
         current.update({name: path[len(self.root) + 1:] for name, path in changed.items()})
+        for name in removed:
+            current.pop(name, None)
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        body = json.dumps({"tables": current}, sort_keys=True).encode("utf-8")
+        body = json.dumps({"tables": current, "meta": previous.get("meta", {}) if meta is None else meta},
+                          sort_keys=True).encode("utf-8")
         tmp = self._Path(f"{self._manifest_dir()}/.{version}.{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, False)
         try:
@@ -83,6 +96,9 @@ class CatalogStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def exists(self, path: str) -> bool:
+        return bool(self._fs.exists(self._Path(path)))
+
     def discard(self, paths: list[str]) -> None:
         """Remove folders this job staged and will not commit."""
         for path in paths:
