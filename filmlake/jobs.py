@@ -13,6 +13,7 @@ from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
 from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
 from filmlake.plans import graph as G
+from filmlake.plans import prediction as P
 from filmlake.plans import sketches as S
 from filmlake.plans import suite
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
@@ -297,6 +298,12 @@ def approx_heavy_credited_people(spark: SparkSession, folder: str) -> DataFrame:
     return S.heavy_credited_people(open_catalog(spark, folder))
 
 
+# --- rating prediction -------------------------------------------------------------------------------
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return P.predict_ratings(open_catalog(spark, folder))
+
+
 # --- loading, auditing and the report suite ---------------------------------------------------------
 
 def load_catalog(spark: SparkSession, folder: str) -> DataFrame:

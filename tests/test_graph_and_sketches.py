@@ -140,3 +140,18 @@ def test_heavy_credited_people(spark, folder):
     got = {r["nconst"]: r["approx_share"] for r in jobs.approx_heavy_credited_people(spark, folder).collect()}
     assert {k for k, v in share.items() if v >= 0.01} <= set(got)
     assert all(share[k] >= 0.009 and abs(got[k] - share[k]) <= 0.0005 for k in got)
+
+
+def test_rating_prediction_beats_the_mean_on_held_out_titles(spark, folder):
+    from pyspark.sql import functions as F
+    predicted = jobs.rating_prediction(spark, folder)
+    ratings = jobs.titles_with_ratings(spark, folder)
+    assert predicted.count() == jobs.build_titles(spark, folder).count()
+    rated = ratings.where(F.col("rating").isNotNull()).select("tconst", F.col("rating").cast("double").alias("r"))
+    mean = rated.where(~F.col("tconst").endswith("0")).agg(F.avg("r")).first()[0]
+    held = rated.where(F.col("tconst").endswith("0")).join(predicted, "tconst")
+    row = held.agg(F.sqrt(F.avg((F.col("predicted_rating") - F.col("r")) ** 2)).alias("model"),
+                   F.sqrt(F.avg((F.lit(mean) - F.col("r")) ** 2)).alias("mean"),
+                   F.min("predicted_rating").alias("lo"), F.max("predicted_rating").alias("hi")).first()
+    assert row["model"] <= 0.95 * row["mean"]
+    assert 1.0 <= row["lo"] and row["hi"] <= 10.0
