@@ -41,6 +41,23 @@ def decode_dump_field(col: Column) -> Column:
             .otherwise(col))
 
 
+def decode_dump_sql(name: str) -> str:
+    """The same rules as :func:`decode_dump_field` for column ``name``, as one SQL expression.
+
+    A projection of many columns then costs one call to build instead of dozens per column.
+    Backslash, tab, newline and carriage return are written as ``chr`` codes, which constant
+    folding turns back into literals.
+    """
+    c = f"`{name}`"
+    bs = "chr(92)"
+    pieces = f"split({c}, repeat({bs}, 4), -1)"
+    unescape = (f"replace(replace(replace(p, concat({bs}, 't'), chr(9)), concat({bs}, 'n'), chr(10)), "
+                f"concat({bs}, 'r'), chr(13))")
+    return (f"CASE WHEN {c} = concat({bs}, 'N') THEN CAST(NULL AS STRING) "
+            f"WHEN instr({c}, {bs}) > 0 THEN array_join(transform({pieces}, p -> {unescape}), {bs}) "
+            f"ELSE {c} END")
+
+
 def normalize_text_value(text: str | None) -> str | None:
     """NFC form, lower case by Unicode rules, white-space runs made one space, ends trimmed."""
     if text is None:

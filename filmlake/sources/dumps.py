@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import decode_dump_field
+from filmlake.functions.text import decode_dump_sql
 from filmlake.schemas import DUMP_COLUMNS, DUMP_HEADER_LABELS
 
 
@@ -27,8 +27,13 @@ def read_dump(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
             F.raise_error(F.concat(F.lit(f"dump line must have {n} fields, found "),
                                    F.size("fields").cast("string"))))
     )
-    return checked.select(*[decode_dump_field(F.col("fields")[i]).alias(name)
-                            for i, name in enumerate(columns)])
+    named = checked.selectExpr(*[f"fields[{i}] AS `{name}`" for i, name in enumerate(columns)])
+    return decode_columns(named, columns)
+
+
+def decode_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``df`` after the dump field rules, in that order, built as one projection."""
+    return df.selectExpr(*[f"{decode_dump_sql(c)} AS `{c}`" for c in columns])
 
 
 def decode_dump(df: DataFrame, name: str, drop_header: bool = True) -> DataFrame:
@@ -36,7 +41,7 @@ def decode_dump(df: DataFrame, name: str, drop_header: bool = True) -> DataFrame
     columns = DUMP_COLUMNS[name]
     if drop_header:
         df = drop_header_row(df, columns[0], DUMP_HEADER_LABELS[name])
-    return df.select(*[decode_dump_field(F.col(c)).alias(c) for c in columns])
+    return decode_columns(df, columns)
 
 
 def drop_header_row(df: DataFrame, column: str, label: str) -> DataFrame:
