@@ -1,13 +1,19 @@
-"""A written catalogue: Parquet tables plus numbered manifests that name the current files.
+"""A written catalogue: Parquet tables in hash buckets plus numbered manifests that name the files.
 
-Tables are written to fresh folders first. A change becomes visible only when a new manifest is
+Each table is stored in ``buckets`` hash buckets of its key (of the whole row for tables without
+a key), so a change rewrites only the buckets it touches and every other file stays as it was.
+Files are written to fresh folders first. A change becomes visible only when a new manifest is
 created, so a job that stops half way leaves the previous catalogue in place and a rerun yields the
 same tables, never partial ones. Several tables change together or not at all.
 
 Layout under ``root``::
 
-    tables/<table>/<write id>/part-*.parquet
-    manifests/<n>.json        {"tables": {"<table>": "tables/<table>/<write id>", ...}}
+    tables/<table>/<write id>/_bucket=<b>/part-*.parquet
+    manifests/<n>.json   {"tables": {"<table>#<b>": "tables/<table>/<write id>/_bucket=<b>", ...},
+                          "schemas": {"<table>": <schema json>}, "meta": {...}}
+
+The number of buckets comes from ``spark.filmlake.tableBuckets`` (default 16); on a large cluster
+it should grow with the data so that a bucket stays a few files.
 """
 
 from __future__ import annotations
@@ -15,13 +21,29 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "_bucket"
+BUCKETS_SETTING = "spark.filmlake.tableBuckets"
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(columns: list[str], buckets: int) -> Column:
+    """The bucket of a row: a 64-bit hash of ``columns`` modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
+
+
+def _entry(name: str, bucket: int) -> str:
+    return f"{name}#{bucket:05d}"
 
 
 class CatalogStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,7 +68,7 @@ class CatalogStore:
     def _read_manifest(self, version: int | None) -> dict:
         versions = self.versions()
         if not versions:
-            return {"tables": {}, "meta": {}}
+            return {"tables": {}, "schemas": {}, "meta": {}}
         version = versions[-1] if version is None else version
         stream = self._fs.open(self._Path(f"{self._manifest_dir()}/{version}.json"))
         try:
@@ -57,25 +79,33 @@ class CatalogStore:
         return json.loads(text)
 
     def manifest(self, version: int | None = None) -> dict[str, str]:
-        """Table name to absolute folder, for ``version`` or the latest; empty when nothing is written."""
+        """Entry name to absolute folder, for ``version`` or the latest; empty when nothing is written."""
         return {name: f"{self.root}/{rel}" for name, rel in self._read_manifest(version)["tables"].items()}
 
     def meta(self, version: int | None = None) -> dict:
         """Values published with a version, such as the last stream batch applied."""
         return self._read_manifest(version).get("meta", {})
 
+    def schemas(self, version: int | None = None) -> dict[str, T.StructType]:
+        return {name: T.StructType.fromJson(json.loads(text))
+                for name, text in self._read_manifest(version).get("schemas", {}).items()}
+
     def commit(self, changed: dict[str, str], removed: list[str] | tuple[str, ...] = (),
-               meta: dict | None = None) -> int:
-        """Publish a new version in which ``changed`` tables point at their new folders and
-        ``removed`` tables are gone; ``meta`` replaces the published values when given."""
+               meta: dict | None = None, schemas: dict[str, T.StructType] | None = None) -> int:
+        """Publish a new version in which ``changed`` entries point at their new folders and
+        ``removed`` entries are gone; ``meta`` replaces the published values when given, and
+        ``schemas`` adds or replaces table schemas."""
         previous = self._read_manifest(None)
         current = dict(previous["tables"])
         current.update({name: path[len(self.root) + 1:] for name, path in changed.items()})
         for name in removed:
             current.pop(name, None)
+        known = dict(previous.get("schemas", {}))
+        known.update({name: schema.json() for name, schema in (schemas or {}).items()})
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        body = json.dumps({"tables": current, "meta": previous.get("meta", {}) if meta is None else meta},
+        body = json.dumps({"tables": current, "schemas": known,
+                           "meta": previous.get("meta", {}) if meta is None else meta},
                           sort_keys=True).encode("utf-8")
         tmp = self._Path(f"{self._manifest_dir()}/.{version}.{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, False)
@@ -88,13 +118,42 @@ class CatalogStore:
             raise RuntimeError(f"another writer published version {version} of {self.root}")
         return version
 
-    # --- tables ----------------------------------------------------------------------------
-
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a new folder for table ``name``; invisible until committed."""
-        path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+    # --- bucketed tables ---------------------------------------------------------------------
+
+    def entries(self, name: str, version: int | None = None) -> dict[str, str]:
+        """The bucket entries of table ``name`` and their folders."""
+        return {e: p for e, p in self.manifest(version).items() if e.split("#", 1)[0] == name}
+
+    def stage(self, name: str, df: DataFrame, bucket_columns: list[str],
+              only: list[int] | None = None) -> tuple[str, dict[str, str]]:
+        """Write ``df`` in buckets of ``bucket_columns`` to a new folder; invisible until committed.
+
+        With ``only`` just those buckets are written. Returns the folder and the entry of each
+        bucket that received rows. The rebalance hint lets adaptive execution split a large bucket
+        over several files and merge small ones.
+        """
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        rows = df.withColumn(BUCKET, bucket_of(bucket_columns, self.buckets))
+        if only is not None:
+            rows = rows.where(F.col(BUCKET).isin(*only))
+        rows.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+        written = {}
+        for b in (only if only is not None else range(self.buckets)):
+            path = f"{folder}/{BUCKET}={b}"
+            if self.exists(path):
+                written[_entry(name, b)] = path
+        return folder, written
+
+    def publish_tables(self, staged: dict[str, dict[str, str]], schemas: dict[str, T.StructType],
+                       partial: bool = False) -> int:
+        """Publish staged tables together. A full table replaces every old bucket entry; with
+        ``partial`` only the buckets named in ``staged`` are replaced."""
+        removed = []
+        if not partial:
+            for name, written in staged.items():
+                removed += [e for e in self.entries(name) if e not in written]
+        changed = {e: p for written in staged.values() for e, p in written.items()}
+        return self.commit(changed, removed=removed, schemas=schemas)
 
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -105,10 +164,13 @@ class CatalogStore:
             self._fs.delete(self._Path(path), True)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        tables = self.manifest(version)
-        if name not in tables:
+        schemas = self.schemas(version)
+        if name not in schemas:
             raise KeyError(f"table '{name}' is not in the catalogue at {self.root}")
-        return self.spark.read.parquet(tables[name])
+        paths = sorted(self.entries(name, version).values())
+        if not paths:
+            return self.spark.createDataFrame([], schemas[name])
+        return self.spark.read.schema(schemas[name]).parquet(*paths)
 
     def read_all(self, version: int | None = None) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(path) for name, path in self.manifest(version).items()}
+        return {name: self.read(name, version) for name in self.schemas(version)}

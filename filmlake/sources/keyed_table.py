@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.sources.catalog_store import CatalogStore
-
-BUCKET = "_bucket"
+from filmlake.sources.catalog_store import BUCKET, CatalogStore
 
 
 class KeyedTable:
@@ -96,7 +94,7 @@ class KeyedTable:
             if upserts is not None:
                 rows = rows.unionByName(upserts.select(*cols))
             folder = f"{self.root}/tables/merge-{batch_id}-{uuid.uuid4().hex}"
-            (rows.withColumn(BUCKET, self._bucket_of()).repartition(BUCKET)
+            (rows.withColumn(BUCKET, self._bucket_of()).hint("rebalance", BUCKET)
              .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder))
             written = {self._name(b): f"{folder}/{BUCKET}={b}" for b in touched
                        if self.store.exists(f"{folder}/{BUCKET}={b}")}
@@ -112,7 +110,7 @@ class KeyedTable:
             return
         cols = [f.name for f in self.schema.fields]
         folder = f"{self.root}/tables/initial-{uuid.uuid4().hex}"
-        (rows.select(*cols).withColumn(BUCKET, self._bucket_of()).repartition(BUCKET)
+        (rows.select(*cols).withColumn(BUCKET, self._bucket_of()).hint("rebalance", BUCKET)
          .write.mode("errorifexists").partitionBy(BUCKET).parquet(folder))
         written = {self._name(b): f"{folder}/{BUCKET}={b}" for b in range(self.buckets)
                    if self.store.exists(f"{folder}/{BUCKET}={b}")}

@@ -47,6 +47,7 @@ def test_key_violation_blocks_publishing(spark, odd_dir):
     violated = {r["table_name"] for r in stats.collect() if r["key_violations"]}
     assert violated and not published
     assert CatalogStore(spark, root).manifest() == {}
+    assert CatalogStore(spark, root).read_all() == {}
 
 
 def test_delete_titles_cascades_or_refuses(spark, small_dir):
@@ -72,7 +73,7 @@ def test_delete_titles_cascades_or_refuses(spark, small_dir):
     assert after["directors"].count() == tables["directors"].count()
 
 
-def test_refresh_matches_a_full_rebuild(spark, small_dir):
+def test_refresh_matches_a_full_rebuild_and_keeps_unchanged_files(spark, small_dir):
     raw = RawTables.from_folder(spark, small_dir)
     older = raw.replace(title_basics=raw.stored("title_basics").where(~F.col("tconst").endswith("5")),
                         title_principals=raw.stored("title_principals").where(~F.col("nconst").endswith("1")))
@@ -81,9 +82,14 @@ def test_refresh_matches_a_full_rebuild(spark, small_dir):
     full = Catalog(raw, 2021).tables()
     result = {r["table_name"]: r["changed_rows"] for r in refresh_catalog(spark, root, full).collect()}
     assert result["titles"] > 0 and result["alt_titles"] == 0
-    stored = CatalogStore(spark, root).read_all()
+    store = CatalogStore(spark, root)
+    stored = store.read_all()
     for name in CATALOG_TABLES:
         assert as_bag(stored[name].collect()) == as_bag(full[name].collect()), name
+    first = store.manifest(1)
+    kept = [e for e, p in store.manifest().items() if first.get(e) == p]
+    assert all(e.startswith("alt_titles#") for e in store.entries("alt_titles"))
+    assert set(store.entries("alt_titles")) <= set(kept)
 
 
 def test_release_date_csv_round_trip(spark, small_dir):
