@@ -57,22 +57,21 @@ def release_date_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root.rstrip('/')}/table", ["tconst"], RELEASE_DATE_SCHEMA)
 
 
-def stream_release_dates(spark: SparkSession, source: str, schema: T.StructType, titles: DataFrame, root: str,
+def stream_release_dates(spark: SparkSession, source: str, schema: T.StructType, root: str,
                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep (tconst, title_type, release_date) current from lookup answers arriving under ``source``.
 
-    Per title only the answer with the greatest (fetched_at, body) counts. When it changes, the
-    title's row is replaced by what the answer resolves to, or removed when it resolves to nothing.
-    Answers for tconsts absent from ``titles`` change nothing.
+    Per tconst only the answer with the greatest (fetched_at, body) counts. When it changes, the
+    row is replaced by what the answer resolves to, or removed when it resolves to nothing. A
+    micro-batch touches only its own keys' buckets, so its cost does not grow with the catalogue;
+    :func:`current_release_dates` limits the table to catalogue titles when it is read.
     """
     table = release_date_table(spark, root)
     answers = _source(spark, source, schema, max_files)
     latest = answers.groupBy("tconst").agg(F.max(F.struct("fetched_at", "body")).alias("latest"))
-    keys = titles.select("tconst")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = batch.join(keys, "tconst")
-        resolved = known.select("tconst", release_info(F.col("latest.body")).alias("info")).persist()
+        resolved = batch.select("tconst", release_info(F.col("latest.body")).alias("info")).persist()
         try:
             upserts = resolved.where(F.col("info.found")).select(
                 "tconst", F.col("info.title_type").alias("title_type"),
@@ -85,6 +84,11 @@ def stream_release_dates(spark: SparkSession, source: str, schema: T.StructType,
     return _start(latest, root, "release_dates", apply_batch, available_now)
 
 
+def current_release_dates(spark: SparkSession, root: str, titles: DataFrame) -> DataFrame:
+    """The kept release dates of catalogue titles: answers for unknown tconsts are left out."""
+    return release_date_table(spark, root).read().join(titles.select("tconst"), "tconst", "left_semi")
+
+
 def rating_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root.rstrip('/')}/table", ["tconst"], TITLE_RATING_SCHEMA)
 

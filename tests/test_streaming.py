@@ -55,8 +55,8 @@ def test_late_older_answer_never_replaces_a_newer_one(spark, small_dir):
              [("tt0000001", t0, movie % "1990-01-01"), ("tt0000002", t1, empty)]]
     for rows in waves:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
-        _run(S.stream_release_dates(spark, f"{root}/landing", T._parse_datatype_string(schema), titles, root))
-    got = [tuple(r) for r in S.release_date_table(spark, root).read().collect()]
+        _run(S.stream_release_dates(spark, f"{root}/landing", T._parse_datatype_string(schema), root))
+    got = [tuple(r) for r in S.current_release_dates(spark, root, titles).collect()]
     assert got == [("tt0000001", "Movie", "2001-01-01")]
 
 
