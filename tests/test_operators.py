@@ -144,3 +144,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(map(tuple, latest_per_key(df.repartition(1), "k", ["v"]).collect()))
     many = sorted(map(tuple, latest_per_key(df.repartition(13), "k", ["v"]).collect()))
     assert one == many
+
+
+def test_title_search_ignores_case_spacing_and_accent_composition(spark, small_dir):
+    from filmlake import jobs
+
+    def found(q):
+        return sorted(r["tconst"] for r in jobs.title_search(spark, small_dir, q).collect())
+
+    assert found("café") == found("CAFÉ") == found("  Café ")
+    assert found("NIGHT  river") == found("night river") == found("Night River")
+    assert found("   ") == []
