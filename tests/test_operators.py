@@ -152,6 +152,6 @@ def test_title_search_ignores_case_spacing_and_accent_composition(spark, small_d
     def found(q):
         return sorted(r["tconst"] for r in jobs.title_search(spark, small_dir, q).collect())
 
-    assert found("café") == found("CAFÉ") == found("  Café ")
+    assert found("café") == found("CAFÉ") == found("  Café ") == found("cafe\u0301")
     assert found("NIGHT  river") == found("night river") == found("Night River")
     assert found("   ") == []
