@@ -264,7 +264,7 @@ def duplicate_update_keys(c: Catalog) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# --- reference SQL (DuckDB over the raw tables) ---------------------------------------------------
+# --- DuckDB SQL over the raw tables, used by the tests ---------------------------------------------------
 
 # Characters Python counts as white space, as a DuckDB regular-expression class.
 _SPACE_CLASS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"

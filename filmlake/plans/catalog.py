@@ -96,7 +96,7 @@ def build_person_known_for(people: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def build_principals(raw_principals: DataFrame, titles: DataFrame) -> DataFrame:
-    """Credits whose title exists. Credits of unknown people stay (see the reference audit)."""
+    """Credits whose title exists. Credits of unknown people stay; the dangling-reference audit reports them."""
     return prune_orphans(raw_principals, titles, "tconst", "tconst")
 
 

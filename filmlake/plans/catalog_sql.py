@@ -1,7 +1,7 @@
 """The catalogue builds written as DuckDB SQL over the raw tables, used to test the Spark builds.
 
 ``catalog_ctes(as_of_year)`` returns a WITH clause whose common table expressions apply the dump
-rules and the build rules independently of the Spark code. Each report's reference SQL appends its
+rules and the build rules independently of the Spark code. Each report's DuckDB SQL appends its
 own SELECT to it.
 """
 
@@ -106,7 +106,7 @@ c_awards as (
 CATALOG_CTES_SQL = catalog_ctes(2021)
 
 
-# --- reference SQL of the single-table builds ---------------------------------------------------
+# --- DuckDB SQL of the single-table builds -----------------------------------------------------
 
 BUILD_TITLES_SQL = CATALOG_CTES_SQL + "select * from c_titles_base"
 
