@@ -56,15 +56,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     edges = edges.select("src", "dst").checkpoint()
     for _ in range(max_rounds):
         heard = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                 .select(F.col("dst").alias("node"), "label"))
-        best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
+                 .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")))
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        best = own.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"),
+                                                          F.max("own").alias("old"))
         previous = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
         new = (best.join(previous, "label", "left")
-               .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"))
+               .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
                .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
