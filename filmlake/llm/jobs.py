@@ -14,6 +14,7 @@ from filmlake.llm import (
     exact_duplicates,
     host_rules,
     mixing,
+    near_duplicates,
     packing,
     quality_model,
     token_counts,
@@ -84,3 +85,8 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def context_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
     return token_counts.context_totals(token_counts.length_histogram(read_table(spark, folder, "documents")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents linked by a similarity of 0.8 or more in runs of five words."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
