@@ -17,6 +17,7 @@ from filmlake.llm import (
     near_duplicates,
     packing,
     quality_model,
+    repeated_passages,
     token_counts,
     web_archive,
 )
@@ -90,3 +91,9 @@ def context_limit_totals(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents linked by a similarity of 0.8 or more in runs of five words."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 100 bytes and more that occur earlier in the documents, with a digest of what is left."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
