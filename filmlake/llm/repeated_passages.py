@@ -28,7 +28,9 @@ WINDOW = 100
 _GRAM = 32
 #: Text whose runs one task compares, different contents of a hash that are compared as text, and text sorted at once.
 SLOT_BYTES, MOST_CONTENTS, SORTED_BYTES = 24_000_000, 3000, 2_000_000
-_BATCH_BYTES = 8_000_000
+_BATCH_BYTES, _BATCH_ROWS = 8_000_000, 50_000
+#: Bytes of a run's two hashes that are sent along besides its slot.
+_LOW_BYTES, _CONTENT_BYTES = 5, 6
 _FACTORS = np.random.default_rng(71).integers(1, 2 ** 63, 300, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE = _FACTORS[:256]
 _SETTLED, _COMPARE, _DEAL_OUT = 1, 2, 3
@@ -122,18 +124,29 @@ def _send_runs(slots: int):
                     if len(ids):
                         yield _pack(_spread(lows, slots), {
                             "ids": ids, "keys": keys, "starts": starts.astype("<u4"), "lengths": lengths.astype("u1"),
-                            "lows": lows, "contents": contents})
+                            "lows": _cut(lows, _LOW_BYTES), "contents": _cut(contents, _CONTENT_BYTES)})
                     waiting, size = [], 0
     return run
 
 
+def _cut(hashes: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The low bytes of each hash, one row each."""
+    return np.ascontiguousarray(hashes, "<u8").view(np.uint8).reshape(-1, 8)[:, :n_bytes]
+
+
 def _column(rows: pd.DataFrame, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name]), kind)
 
 
+def _hashes(rows: pd.DataFrame, name: str, n_bytes: int) -> np.ndarray:
+    cut = _column(rows, name, "u1").reshape(-1, n_bytes)
+    return np.pad(cut, ((0, 0), (0, 8 - n_bytes))).view("<u8")[:, 0]
+
+
 def _settle_runs(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one slot's runs: those that repeat an earlier one whole, and those whose texts have to be compared."""
-    ids, keys, lows, contents = (_column(rows, c, k) for c, k in (("ids", "<i8"), ("keys", "<i8"), ("lows", "<u8"), ("contents", "<u8")))
+    ids, keys = _column(rows, "ids", "<i8"), _column(rows, "keys", "<i8")
+    lows, contents = _hashes(rows, "lows", _LOW_BYTES), _hashes(rows, "contents", _CONTENT_BYTES)
     starts, lengths = _column(rows, "starts", "<u4").astype(np.int64), _column(rows, "lengths", "u1").astype(np.int64)
     order = np.lexsort((starts, ids, contents, lows))
     ids, keys, lows, contents, starts, lengths = (x[order] for x in (ids, keys, lows, contents, starts, lengths))
@@ -152,22 +165,38 @@ _TEXTS = "slot int, doc_id long, key long, start long, length long, low long, te
 
 def _send_texts(slots: int):
     """Texts of the runs to compare, and single windows (length 0, by their hash) of those that are dealt out."""
+    def of_document(doc_id: int, key: int, text: str, codes: np.ndarray) -> None:
+        raw, codes = text.encode("utf-8", "replace"), np.unique(codes)
+        starts, lengths, lows, _, windows = window_runs(raw)
+        at = np.searchsorted(starts, codes >> 16)
+        whole, dealt = at[codes & 3 == _COMPARE], at[codes & 3 == _DEAL_OUT]
+        single = np.concatenate([np.arange(0), *[np.arange(starts[i], starts[i] + lengths[i]) for i in dealt]])
+        hashes = np.concatenate([lows[whole], windows[single]])
+        sent.append((np.full(len(hashes), doc_id), np.full(len(hashes), key), np.concatenate([starts[whole], single]),
+                     np.concatenate([lengths[whole], np.zeros_like(single)]), hashes))
+        texts.extend(raw[s:s + k - 1 + WINDOW] for s, k in zip(starts[whole].tolist(), lengths[whole].tolist(), strict=True))
+        texts.extend([None] * len(single))
+
+    def packed() -> pd.DataFrame:
+        ids, keys, starts, lengths, hashes = map(np.concatenate, zip(*sent, strict=True))
+        return pd.DataFrame({"slot": _spread(hashes, slots), "doc_id": ids, "key": keys, "start": starts,
+                             "length": lengths, "low": hashes.view(np.int64), "text": texts})
+
+    sent: list = []
+    texts: list[bytes | None] = []
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, text, codes in zip(batch["doc_id"], batch["key"], batch["text"], batch["codes"], strict=True):
-                raw, codes = text.encode("utf-8", "replace"), np.unique(codes)
-                starts, lengths, lows, _, windows = window_runs(raw)
-                at = np.searchsorted(starts, codes >> 16)
-                dealt, whole = at[codes & 3 == _DEAL_OUT], at[codes & 3 == _COMPARE]
-                if len(whole):
-                    yield pd.DataFrame({
-                        "slot": _spread(lows[whole], slots), "doc_id": doc_id, "key": key, "start": starts[whole],
-                        "length": lengths[whole], "low": lows[whole].view(np.int64),
-                        "text": [raw[s:s + k - 1 + WINDOW] for s, k in zip(starts[whole], lengths[whole], strict=True)]})
-                if len(dealt):
-                    single = np.concatenate([np.arange(starts[i], starts[i] + lengths[i]) for i in dealt])
-                    yield pd.DataFrame({"slot": _spread(windows[single], slots), "doc_id": doc_id, "key": key, "start": single,
-                                        "length": 0, "low": windows[single].view(np.int64), "text": None})
+            for row in zip(batch["doc_id"], batch["key"], batch["text"], batch["codes"], strict=True):
+                of_document(*row)
+                if len(texts) > _BATCH_ROWS:
+                    yield packed()
+                    sent.clear()
+                    texts.clear()
+            if sent:
+                yield packed()
+                sent.clear()
+                texts.clear()
     return run
 
 
