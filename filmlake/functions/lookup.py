@@ -24,7 +24,8 @@ def release_info(body: Column) -> Column:
     the date comes from its first element: an absent date key means nothing found, an empty or null
     date gives NULL. A body that is not a JSON object finds nothing.
     """
-    keys = F.json_object_keys(body)
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1  # nothing follows the object
+    keys = F.when(alone, F.json_object_keys(body))
     parsed = F.from_json(body, ANSWER_SCHEMA)
     not_found = F.struct(F.lit(False).alias("found"), F.lit(None).cast("string").alias("title_type"),
                          F.lit(None).cast("string").alias("release_date"))

@@ -32,5 +32,5 @@ def prune_orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> Data
 
 def orphan_counts(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """One row per dangling value with the number of child rows holding it: ``value``, ``rows``."""
-    return (orphans(child.select(fk), parent, fk, pk)
-            .groupBy(F.col(fk).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    counted = child.groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))  # before the join, so that a hot value is one row
+    return orphans(counted, parent, fk, pk).select(F.col(fk).alias("value"), "rows")

@@ -68,7 +68,8 @@ def person_filmography(c: Catalog) -> DataFrame:
                                              F.lit("director").alias("role")))
              .unionByName(c.writers.select(F.col("writer").alias("nconst"), "tconst",
                                            F.lit("writer").alias("role"))))
-    known = prune_orphans(roles, c.people.select("nconst"), "nconst", "nconst").distinct()
+    # Repeats go first: after the join they would be gathered by person, and one person has very many credits.
+    known = prune_orphans(roles.distinct(), c.people.select("nconst"), "nconst", "nconst")
     return known.join(c.base_titles.select("tconst", "start_year"), "tconst", "left") \
         .select("nconst", "tconst", "role", "start_year")
 
@@ -156,35 +157,18 @@ def actor_director_collaborations(c: Catalog) -> DataFrame:
 def co_star_pairs(c: Catalog, min_shared: int = 3) -> DataFrame:
     """Pairs of performers (nconst_a < nconst_b) who share at least ``min_shared`` titles.
 
-    Exact prefix filtering keeps crowded titles from producing every pair of their performers:
-    titles are ordered globally by how many performers they have (rarest first), and each person
-    keeps only a prefix of their titles, all but their ``min_shared - 1`` most crowded ones. Two
-    people sharing at least ``min_shared`` titles always share a title within both prefixes (the
-    rarest shared one), so pairs are proposed only from prefix titles and then verified by counting
-    their shared titles in full.
+    Performers with too few titles are left out, the others are paired title by title. A title has
+    about ten credits at most, so the pairs grow in line with the credits.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     performs = _performer_titles(c)
-    crowd = performs.groupBy("tconst").agg(F.count(F.lit(1)).alias("crowd"))
-    per_person = performs.groupBy("nconst").agg(F.count(F.lit(1)).alias("n_titles"))
-    eligible = performs.join(per_person.where(F.col("n_titles") >= min_shared), "nconst", "left_semi") \
-        .join(crowd, "tconst")
-    if min_shared > 1:
-        crowded = top_n_per_group(eligible, ["nconst"], [F.col("crowd").desc(), F.col("tconst").desc()],
-                                  min_shared - 1, "_crowd_rank")
-        prefix = eligible.join(crowded.select("nconst", "tconst"), ["nconst", "tconst"], "left_anti")
-    else:
-        prefix = eligible
-    a = prefix.select("tconst", F.col("nconst").alias("nconst_a"))
-    b = prefix.select("tconst", F.col("nconst").alias("nconst_b"))
-    candidates = a.join(b, "tconst").where(F.col("nconst_a") < F.col("nconst_b")) \
-        .select("nconst_a", "nconst_b").distinct()
-    titles_a = performs.select(F.col("nconst").alias("nconst_a"), "tconst")
-    titles_b = performs.select(F.col("nconst").alias("nconst_b"), "tconst")
-    verified = candidates.join(titles_a, "nconst_a").join(titles_b, ["nconst_b", "tconst"])
-    counts = verified.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles"))
-    return counts.where(F.col("shared_titles") >= min_shared).select("nconst_a", "nconst_b", "shared_titles")
+    enough = performs.groupBy("nconst").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_shared)
+    cast = performs.join(enough.select("nconst"), "nconst", "left_semi")
+    pairs = (cast.withColumnRenamed("nconst", "nconst_a").join(cast.withColumnRenamed("nconst", "nconst_b"), "tconst")
+             .where(F.col("nconst_a") < F.col("nconst_b")))
+    counts = pairs.groupBy("nconst_a", "nconst_b").agg(F.count(F.lit(1)).alias("shared_titles"))
+    return counts.where(F.col("shared_titles") >= min_shared)
 
 
 def busiest_people_per_year(c: Catalog, k: int = 3) -> DataFrame:
@@ -227,7 +211,7 @@ def release_year_mismatch(c: Catalog) -> DataFrame:
     rows = c.base_titles.select("tconst", "start_year").join(dates, "tconst")
     return rows.where(F.col("start_year").isNotNull() & F.col("release_year").isNotNull()
                       & (F.col("start_year") != F.col("release_year"))) \
-        .select("tconst", "start_year", "release_year", (F.col("release_year") - F.col("start_year")).alias("gap"))
+        .select("tconst", "start_year", "release_year", F.try_subtract("release_year", "start_year").alias("gap"))
 
 
 def region_title_counts(c: Catalog) -> DataFrame:

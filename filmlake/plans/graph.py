@@ -13,6 +13,8 @@ cuts the lineage and lets a lost executor's work be recomputed from the last rou
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,6 @@ from filmlake.session import work_dir
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
-MAX_RANK_ROUNDS = 300
 
 
 def _ensure_checkpoints(spark: SparkSession) -> None:
@@ -42,7 +43,7 @@ def star_edges(pairs: DataFrame) -> DataFrame:
             .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each node's connected component.
 
     Every round a node takes the smallest label among itself and its neighbours, then jumps to its
@@ -54,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     _ensure_checkpoints(spark)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     edges = edges.select("src", "dst").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         heard = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                  .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")))
         own = labels.select("node", "label", F.col("label").alias("own"))
@@ -68,7 +69,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = new.select("node", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def collaboration_components(c: Catalog) -> DataFrame:
@@ -76,12 +76,13 @@ def collaboration_components(c: Catalog) -> DataFrame:
     pairs = credit_pairs(c)
     nodes = pairs.select(F.col("nconst").alias("node")).distinct()
     labels = connected_components(nodes, star_edges(pairs))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    # Checkpointed, so that the join has two plain sides and the largest component can be split.
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size")).checkpoint()
     return labels.join(sizes, "label").select(F.col("node").alias("nconst"), F.col("label").alias("component"),
                                               "component_size")
 
 
-def collaboration_distance(c: Catalog, source: str, max_rounds: int = 10_000) -> DataFrame:
+def collaboration_distance(c: Catalog, source: str) -> DataFrame:
     """nconst and distance: fewest shared-title steps from ``source`` to every reachable person.
 
     Breadth-first search on the person-title graph: each round finds the titles of the newest
@@ -95,7 +96,7 @@ def collaboration_distance(c: Catalog, source: str, max_rounds: int = 10_000) ->
         .select("nconst", F.lit(0).alias("distance")).checkpoint()
     frontier = seen.select("nconst")
     seen_titles = pairs.limit(0).select("tconst")
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         titles = (pairs.join(frontier, "nconst", "left_semi").select("tconst").distinct()
                   .join(seen_titles, "tconst", "left_anti")).checkpoint()
         people = (pairs.join(titles, "tconst", "left_semi").select("nconst").distinct()
@@ -105,7 +106,6 @@ def collaboration_distance(c: Catalog, source: str, max_rounds: int = 10_000) ->
         seen = seen.unionByName(people.select("nconst", F.lit(step).alias("distance"))).checkpoint()
         seen_titles = seen_titles.unionByName(titles).checkpoint()
         frontier = people
-    raise RuntimeError(f"search did not finish within {max_rounds} rounds")
 
 
 def actor_director_edges(c: Catalog) -> DataFrame:
@@ -115,8 +115,7 @@ def actor_director_edges(c: Catalog) -> DataFrame:
     return edges.select(F.col("nconst").alias("src"), F.col("director").alias("dst")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE,
-              max_rounds: int = MAX_RANK_ROUNDS) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """(node, rank): the random-surfer score over a directed edge list, dangling mass spread evenly.
 
     Edges are partitioned by source once and checkpointed; each round's ranks are partitioned the
@@ -138,7 +137,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
     linked = edges.repartition(parts, "src").checkpoint()
     ranks = nodes.select("node", "out_degree", F.lit(1.0 / n).alias("rank"))
     dangling = nodes.where(F.col("out_degree") == 0).count() / n
-    for _ in range(max_rounds):
+    while True:
         shares = ranks.where(F.col("out_degree") > 0).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
         received = (linked.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("received"))
@@ -154,8 +153,7 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
         ranks = new.drop("old")
         dangling = totals["dangling"] or 0.0
         if totals["change"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
 
 
 def person_rank(c: Catalog) -> DataFrame:

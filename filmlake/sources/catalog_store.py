@@ -43,11 +43,13 @@ class CatalogStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._jvm = jvm
+        # The number of buckets is fixed by the first write: entries of another number wouldn't match.
+        self.buckets = (self._read_manifest(None).get("buckets") or buckets
+                        or int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
 
     # --- manifests -------------------------------------------------------------------------
 
@@ -104,7 +106,7 @@ class CatalogStore:
         known.update({name: schema.json() for name, schema in (schemas or {}).items()})
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
-        body = json.dumps({"tables": current, "schemas": known,
+        body = json.dumps({"tables": current, "schemas": known, "buckets": self.buckets,
                            "meta": previous.get("meta", {}) if meta is None else meta},
                           sort_keys=True).encode("utf-8")
         tmp = self._Path(f"{self._manifest_dir()}/.{version}.{uuid.uuid4().hex}.tmp")

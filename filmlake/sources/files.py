@@ -21,6 +21,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
             .option("enforceSchema", True)
             .option("escape", '"')
             .option("nullValue", _NO_NULL_MARKER)
+            .option("multiLine", True)
             .option("mode", "FAILFAST")
             .csv(path))
 
@@ -32,6 +33,8 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -
     (df.write.mode("overwrite")
      .option("header", True)
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

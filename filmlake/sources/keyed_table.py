@@ -18,13 +18,13 @@ from filmlake.sources.catalog_store import BUCKET, CatalogStore
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.buckets = buckets
-        self.store = CatalogStore(spark, self.root)
+        self.store = CatalogStore(spark, self.root, buckets)
+        self.buckets = self.store.buckets
 
     def _bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")

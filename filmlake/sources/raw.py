@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,12 @@ from filmlake.schemas import DUMP_COLUMNS, SIDE_INPUTS
 from filmlake.sources.dumps import decode_dump
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's own file systems have ``path``, whatever store it names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 class MissingInputError(RuntimeError):
     """An input table a job needs is not present."""
 
@@ -35,7 +40,7 @@ class RawTables:
         tables = {}
         for name in list(DUMP_COLUMNS) + SIDE_INPUTS:
             path = f"{folder.rstrip('/')}/{name}.parquet"
-            if "://" in folder or os.path.exists(path):
+            if _exists(spark, path):
                 tables[name] = _LazyParquet(spark, path)
         return cls(tables, where=folder)
 
