@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import checkpointed
+from filmlake.llm.shared import stored
 
 
 def _forest(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,17 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round, each id joins its smallest neighbour and the links are redrawn between what has been
     joined, until none is left. Tasks first reduce their own links to a forest, which shortens long chains.
     """
-    edges = checkpointed(links.where("a <> b").mapInPandas(_forest, "a long, b long"))
-    labels = checkpointed(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")))
+    edges = stored(links.where("a <> b").mapInPandas(_forest, "a long, b long"))
+    labels = stored(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id")))
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joined = checkpointed(both.groupBy("a").agg(F.min("b").alias("low")).where("low < a"))
+        joined = stored(both.groupBy("a").agg(F.min("b").alias("low")).where("low < a"))
 
         def moved(df: DataFrame, column: str, joined: DataFrame = joined) -> DataFrame:
             to = joined.select(F.col("a").alias("_from"), F.col("low").alias("_to"))
             return (df.join(to, F.col(column) == F.col("_from"), "left")
                     .withColumn(column, F.coalesce("_to", column)).drop("_from", "_to"))
 
-        labels = checkpointed(moved(labels, "component"))
-        edges = checkpointed(moved(moved(edges, "a"), "b").where("a <> b").mapInPandas(_forest, "a long, b long"))
+        labels = stored(moved(labels, "component"))
+        edges = stored(moved(moved(edges, "a"), "b").where("a <> b").mapInPandas(_forest, "a long, b long"))
     return labels

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 CHUNK_BYTES = 4096
 _BLOCK_CHUNKS = 256
@@ -87,19 +87,17 @@ def exact_groups(docs: DataFrame, fingerprints=_fingerprints, chunk_bytes: int =
     """
     key = ["fingerprint", "n_bytes"]
     text = whole_text("text")
-    narrow = checkpointed(docs.select("doc_id", fingerprints(text).alias("fingerprint"),
-                                      F.octet_length(text).alias("n_bytes"), F.sha2(text, 256).alias("text_sha256")))
-    repeated = checkpointed(narrow.groupBy(*key).count().where("count > 1").select(*key))
-    differing = _differing(docs, narrow.join(repeated, key, "left_semi").select("doc_id", *key), chunk_bytes)
-    narrow = narrow.withColumn("tie", F.lit(""))
-    clashes = checkpointed(differing)
+    narrow = stored(docs.select("doc_id", fingerprints(text).alias("fingerprint"),
+                                F.octet_length(text).alias("n_bytes"), F.sha2(text, 256).alias("text_sha256")))
+    members = [F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
+    groups = stored(narrow.groupBy(*key).agg(*members).where("group_size > 1"))
+    clashes = stored(_differing(docs, narrow.join(groups, key, "left_semi").select("doc_id", *key), chunk_bytes))
     if not clashes.isEmpty():  # texts that differ in spite of equal fingerprints are told apart by their digest
-        narrow = (narrow.drop("tie").join(clashes.withColumn("clash", F.lit(True)), key, "left")
+        narrow = (narrow.join(clashes.withColumn("clash", F.lit(True)), key, "left")
                   .withColumn("tie", F.when(F.col("clash"), F.col("text_sha256")).otherwise("")).drop("clash"))
-    groups = checkpointed(narrow.groupBy(*key, "tie").agg(F.max("doc_id").alias("keep_id"),
-                                                          F.count(F.lit(1)).alias("group_size"))
-                          .where("group_size > 1"))
-    return narrow.join(groups, [*key, "tie"], "left").select(
+        key = [*key, "tie"]
+        groups = stored(narrow.groupBy(*key).agg(*members).where("group_size > 1"))
+    return narrow.join(groups, key, "left").select(
         "doc_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.when(F.col("group_size").isNull(), True)
@@ -112,13 +110,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows that repeat both the kept id and its text come back once. Rows with a NULL id and a text that
     no numbered document has all stay.
     """
-    groups = exact_groups(docs)
+    groups = stored(exact_groups(docs).where("group_size > 1"))
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    again = (groups.where(F.col("kept") & (F.col("group_size") > 1) & F.col("doc_id").isNotNull())
+    again = (groups.where(F.col("kept") & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count().where("count > 1"))
     left = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id"))
                      & (F.sha2(whole_text("text"), 256) == F.col("_sha")), "left_anti")
-    again = checkpointed(again.select("_id", "_sha"))
+    again = stored(again.select("_id", "_sha"))
     if again.isEmpty():
         return left
     same = (F.col("doc_id") == F.col("_id")) & (F.sha2(whole_text("text"), 256) == F.col("_sha"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 WINDOW = 8
 _SPACES = b" \t\n\x0b\x0c\r"
@@ -73,9 +73,9 @@ def host_rates(failures: DataFrame) -> DataFrame:
     The prior's mean and strength are the moments of the hosts' own rates, so small hosts lean on
     the corpus and large ones on their own record. Hosts are added up before they are shuffled.
     """
-    hosts = checkpointed(failures.where(F.col("host").isNotNull()).groupBy("host")
-                         .agg(F.count(F.lit(1)).alias("documents"),
-                              F.sum(F.col("base_failed").cast("long")).alias("failed")))
+    hosts = stored(failures.where(F.col("host").isNotNull()).groupBy("host")
+                   .agg(F.count(F.lit(1)).alias("documents"),
+                        F.sum(F.col("base_failed").cast("long")).alias("failed")))
     rate = F.col("failed") / F.col("documents")
     mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
     mean = min(max(mean if mean is not None else 0.5, 1e-3), 1 - 1e-3)
@@ -97,7 +97,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules | None =
                            _measures(whole_text("text")).alias("m")).select("doc_id", "host", "m.*")
     failed = ((F.col("n_words") < rules.min_words)
               | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")))
-    measured = checkpointed(measured.withColumn("base_failed", failed))
+    measured = stored(measured.withColumn("base_failed", failed))
     rates = host_rates(measured).select("host", "host_rate")
     accepted = ~F.col("base_failed") & (F.coalesce(F.col("host_rate"), F.lit(0.0)) <= rules.max_host_rate)
     return (measured.join(rates, "host", "left")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 
 def word_count(text: str = "text") -> Column:
@@ -63,16 +63,16 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
     takes whole blocks and the part of one more that its budget leaves room for, so sources of any
     size are cut without sorting them.
     """
-    rows = checkpointed(docs.select("doc_id", F.col(source).cast("string").alias("source"),
-                                    (word_count() if tokens is None else tokens).cast("long").alias("tokens"))
-                        .withColumn("source", F.coalesce("source", F.lit(""))))
+    rows = stored(docs.select("doc_id", F.col(source).cast("string").alias("source"),
+                              (word_count() if tokens is None else tokens).cast("long").alias("tokens"))
+                  .withColumn("source", F.coalesce("source", F.lit(""))))
     totals = rows.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
     every = Window.partitionBy()
-    sources = checkpointed(totals.withColumn("share", F.col("source_tokens") / F.sum("source_tokens").over(every)))
+    sources = stored(totals.withColumn("share", F.col("source_tokens") / F.sum("source_tokens").over(every)))
     exponent = find_exponent(sources, target_entropy, max_repeats)
     power = F.pow("share", F.lit(exponent))
     largest = F.max("share").over(every)
-    sources = checkpointed(sources.select(
+    sources = stored(sources.select(
         "source", "source_tokens", (power / F.sum(power).over(every)).alias("weight"),
         F.pow(largest / F.col("share"), F.lit(1 - exponent)).alias("repeats"),
         F.ceil(F.col("source_tokens") / block_tokens).alias("blocks")))
@@ -83,9 +83,9 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
     full = draws.where(F.col("repeat") < F.col("whole"))
     part = draws.where((F.col("repeat") == F.col("whole")) & (F.col("repeats") - F.col("whole") > 1e-9))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = checkpointed(part.groupBy("source", "block").agg(F.sum("tokens").alias("block_size"))
-                          .withColumn("start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
-                          .drop("block_size"))
+    starts = stored(part.groupBy("source", "block").agg(F.sum("tokens").alias("block_size"))
+                    .withColumn("start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
+                    .drop("block_size"))
     inside = Window.partitionBy("source", "block").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     budget = (F.col("repeats") - F.col("whole")) * F.col("source_tokens")
     part = (part.join(starts, ["source", "block"]).withColumn("end", F.col("start") + F.sum("tokens").over(inside))

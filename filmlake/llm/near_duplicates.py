@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlake.llm.components import connected_components
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 #: Words in a shingle, and the similarity from which documents link, in percent.
 WORDS, PERCENT = 5, 80
@@ -228,9 +228,9 @@ def _some_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
 def _open_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """All candidate pairs in different components. Of each shingle, the largest component is not compared with itself."""
     parts = postings.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
-    split = checkpointed(parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                                    F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
-    rows = checkpointed(postings.join(split, "token").select(
+    split = stored(parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                              F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
+    rows = stored(postings.join(split, "token").select(
         "token", "main", F.struct(*_CARRIED).alias("p")))
     others = rows.where(F.col("p.component") != F.col("main")).select("token", F.col("p").alias("q"))
     once = (F.col("p.component") == F.col("main")) | (F.col("p.doc") < F.col("q.doc"))
@@ -245,20 +245,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     their component_id is NULL. Rows that repeat a doc_id count as one document with the links of each.
     Further columns are not read. ``turns`` only sets how much is tried before all open candidates are verified.
     """
-    found = checkpointed(shingle_sets(docs, words, percent))
+    found = stored(shingle_sets(docs, words, percent))
     usable = found.where(F.col("tokens").isNotNull() & F.col("doc_id").isNotNull())
     key = ["digest", "n_shingles"]
-    classes = checkpointed(usable.where(F.col("digest").isNotNull()).groupBy(*key)
-                           .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    links = checkpointed(usable.select("doc_id", *key).join(classes, key).where(F.col("doc_id") != F.col("first"))
-                         .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    classes = stored(usable.where(F.col("digest").isNotNull()).groupBy(*key)
+                     .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    links = stored(usable.select("doc_id", *key).join(classes, key).where(F.col("doc_id") != F.col("first"))
+                   .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     sets = usable.join(classes, key, "left").where(F.coalesce("first", "doc_id") == F.col("doc_id"))
-    postings = checkpointed(sets.select("doc_id", "n_shingles", "tokens", "prefix")
-                            .mapInPandas(_postings, _POSTING))
+    postings = stored(sets.select("doc_id", "n_shingles", "tokens", "prefix")
+                      .mapInPandas(_postings, _POSTING))
     several = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    postings = checkpointed(postings.join(several, "token"))
+    postings = stored(postings.join(several, "token"))
     candidates = postings.select(F.col("doc").alias("doc_id")).distinct()
-    sets = checkpointed(sets.select("doc_id", "n_shingles", "tokens").join(candidates, "doc_id", "left_semi"))
+    sets = stored(sets.select("doc_id", "n_shingles", "tokens").join(candidates, "doc_id", "left_semi"))
     components = tried = None
     for turn in range(turns + 1):
         if components is None:
@@ -267,9 +267,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
             placed = postings.join(components.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
                 "component", F.coalesce("component", "doc"))
         pairs = _some_pairs(placed, percent, turn) if turn < turns else _open_pairs(placed, percent)
-        pairs = checkpointed(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = links.unionByName(checkpointed(_verified(pairs, sets, percent)))
+        links = links.unionByName(stored(_verified(pairs, sets, percent)))
         components = connected_components(links)
     return found.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -278,5 +278,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with the smallest doc_id of each group of linked documents, columns unchanged."""
     groups = near_duplicate_groups(docs, words, percent)
-    dropped = checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct())
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct())
     return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 from filmlake.llm.tokens import ID_BYTES, encoder
 
 WINDOW = 4096
@@ -136,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     ``window`` is a multiple of 16. Only remainders shorter than a window share a sequence, whole.
     Repeated rows are packed as often as they occur, and further columns are not read.
     """
-    pieces = checkpointed(token_pieces(docs, tokenizer, window))
+    pieces = stored(token_pieces(docs, tokenizer, window))
     per_part = pieces.groupBy("size_class", "part").agg(F.count(F.lit(1)).alias("n"))
     counts = np.zeros(window // STEP + 1, np.int64)
     for c, n in per_part.groupBy("size_class").agg(F.sum("n")).collect():  # a row for each class

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 WINDOW = 100
 _GRAM = 32
@@ -248,12 +248,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slots = max(4 * docs.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // SLOT_BYTES))
     docs = docs.withColumn("key", _key())
-    runs = checkpointed(docs.mapInPandas(_send_runs(slots), _RUNS).groupBy("slot").applyInPandas(_settle_runs, _FOUND))
+    runs = stored(docs.mapInPandas(_send_runs(slots), _RUNS).groupBy("slot").applyInPandas(_settle_runs, _FOUND))
     settled = F.col("code").bitwiseAND(3) == _SETTLED
     to_compare = runs.where(~settled).groupBy("key").agg(F.collect_set("code").alias("codes"))
     compared = (docs.join(to_compare, "key").mapInPandas(_send_texts(slots), _TEXTS)
                 .groupBy("slot").applyInPandas(_compare_texts, _FOUND))
-    return (runs.where(settled).unionByName(checkpointed(compared))
+    return (runs.where(settled).unionByName(stored(compared))
             .groupBy("key").agg(F.collect_list("code").alias("codes")))
 
 

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.session import work_dir
+from filmlake.session import new_run_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` stored in the shared checkpoint folder, so that later steps neither repeat its work
-    nor depend on the executors that did it. Meant for narrow tables, not for texts."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared working folder and read back, so that later steps neither repeat its
+    work nor depend on the executors that did it. Meant for narrow tables, not for texts.
+
+    A written table is read in as few tasks as its size needs, and only the columns in use. As its size is known,
+    Spark broadcasts it in joins when it is small and shuffles it otherwise.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_text(column: str) -> Column:

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 from filmlake.llm.tokens import ID_BYTES, encoder
 
 _BAND = 1024
@@ -38,7 +38,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     """
     band = F.floor(F.col("length") / _BAND)
     tokens = F.col("length") * F.col("documents")
-    rows = checkpointed(histogram.withColumn("band", band).withColumn("tokens", tokens))
+    rows = stored(histogram.withColumn("band", band).withColumn("tokens", tokens))
     above = Window.orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     bands = (rows.groupBy("band").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))

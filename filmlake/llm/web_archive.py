@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import checkpointed, whole_text
+from filmlake.llm.shared import stored, whole_text
 
 BLOCK_CAPTURES = 2000
 _PAGE_URN = "urn:page:"
@@ -180,12 +180,12 @@ def write_archives(pages: DataFrame, root: str, min_revisit_bytes: int = 0, capt
     html = whole_text("html")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         html.alias("html"), F.sha1(html).alias("sha1"), F.octet_length(html).alias("n_bytes"))
-    repeated = checkpointed(rows.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("sha1", "n_bytes")
-                            .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-                            .where("n > 1").drop("n"))
+    repeated = stored(rows.where(F.col("n_bytes") >= min_revisit_bytes).groupBy("sha1", "n_bytes")
+                      .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"))
     first = F.when(F.col("page_id").eqNullSafe(F.col("first_id")), None).otherwise(F.col("first_id"))
     rows = rows.join(repeated, ["sha1", "n_bytes"], "left").select("page_id", "url", "html", first.alias("first_id"))
-    captures = checkpointed(_write_records(rows, root, captured_at))
+    captures = stored(_write_records(rows, root, captured_at))
     ordered = captures.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
     _write_index(ordered, root).write.parquet(f"{root}/index-files")
 
