@@ -60,7 +60,7 @@ def _fingerprints(texts: pd.Series) -> pd.Series:
 
 
 def _differing(docs: DataFrame, groups: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Keys of ``groups`` (doc_id, fingerprint, n_bytes) whose texts aren't all the same.
+    """Keys of ``groups`` (doc_id, fingerprint, n_bytes) whose texts aren't all the same, once for each place that differs.
 
     Chunks at the same place are reduced to their smallest and largest value before they are shuffled,
     so a text with any number of copies costs one chunk per task.
@@ -75,7 +75,7 @@ def _differing(docs: DataFrame, groups: DataFrame, chunk_bytes: int) -> DataFram
                       F.expr(f"substring(raw, place * {chunk_bytes} + 1, {chunk_bytes})").alias("chunk")))
     return (chunks.groupBy("fingerprint", "n_bytes", "place")
             .agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-            .where(F.col("low") != F.col("high")).select("fingerprint", "n_bytes").distinct())
+            .where(F.col("low") != F.col("high")).select("fingerprint", "n_bytes"))
 
 
 def exact_groups(docs: DataFrame, fingerprints=_fingerprints, chunk_bytes: int = 1 << 16) -> DataFrame:
@@ -93,7 +93,7 @@ def exact_groups(docs: DataFrame, fingerprints=_fingerprints, chunk_bytes: int =
     groups = stored(narrow.groupBy(*key).agg(*members).where("group_size > 1"))
     clashes = stored(_differing(docs, narrow.join(groups, key, "left_semi").select("doc_id", *key), chunk_bytes))
     if not clashes.isEmpty():  # texts that differ in spite of equal fingerprints are told apart by their digest
-        narrow = (narrow.join(clashes.withColumn("clash", F.lit(True)), key, "left")
+        narrow = (narrow.join(clashes.distinct().withColumn("clash", F.lit(True)), key, "left")
                   .withColumn("tie", F.when(F.col("clash"), F.col("text_sha256")).otherwise("")).drop("clash"))
         key = [*key, "tie"]
         groups = stored(narrow.groupBy(*key).agg(*members).where("group_size > 1"))

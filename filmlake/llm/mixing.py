@@ -100,11 +100,11 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
 def apply_mix(docs: DataFrame, draws: DataFrame) -> DataFrame:
     """``docs`` as often as each document is drawn, columns unchanged.
 
-    Each row occurs once and again for every further draw of its id. Rows with a NULL id are taken once.
+    Each row occurs once and again for every further draw of its id. Draws of an id are numbered without
+    gaps, so the last one tells how many there are. Rows with a NULL id are taken once.
     """
     again = (draws.where((F.col("repeat") > 0) & F.col("doc_id").isNotNull())
-             .select(F.col("doc_id").alias("_id"), "repeat").distinct()
-             .groupBy("_id").agg(F.count(F.lit(1)).cast("int").alias("_more")))
+             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeat").cast("int").alias("_more")))
     return (docs.join(again, F.col("doc_id") == F.col("_id"), "left")
             .withColumn("_more", F.explode(F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

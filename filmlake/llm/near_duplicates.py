@@ -278,5 +278,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with the smallest doc_id of each group of linked documents, columns unchanged."""
     groups = near_duplicate_groups(docs, words, percent)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct())
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")))
     return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
