@@ -15,7 +15,7 @@ from filmlake.plans.release_dates import read_release_dates, titles_with_release
 from filmlake.plans import graph as G
 from filmlake.plans import prediction as P
 from filmlake.plans import sketches as S
-from filmlake.plans import suite
+from filmlake.plans import suite, trends
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
 from filmlake.plans.maintenance import write_catalog
 from filmlake.session import new_run_dir, work_dir
@@ -270,6 +270,28 @@ def duplicate_update_keys(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_update_keys(open_catalog(spark, folder))
 
 
+# --- charts, trends and gaps ---------------------------------------------------------------------------
+
+def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.genre_pairs(open_catalog(spark, folder))
+
+
+def rating_trend_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rating_trend_per_type(open_catalog(spark, folder))
+
+
+def person_career_span(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.person_career_span(open_catalog(spark, folder))
+
+
+def episode_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.episode_numbering_gaps(open_catalog(spark, folder))
+
+
+def vote_weighted_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.vote_weighted_chart(open_catalog(spark, folder))
+
+
 # --- collaboration graphs ---------------------------------------------------------------------------
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
