@@ -54,7 +54,8 @@ def rating_model(max_iter: int = 40, max_depth: int = 4, min_leaf_rows: int = 20
     return Pipeline(stages=[
         StringIndexer(inputCol="type_name", outputCol="type_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_index"], outputCols=["type_vector"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="genre_vector", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genre_list", outputCol="genre_vector", binary=True, minDF=1.0,
+                        vocabSize=2**31 - 1),
         VectorAssembler(inputCols=["type_vector", "genre_vector", *numeric], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                      minInstancesPerNode=min_leaf_rows, stepSize=0.1, subsamplingRate=1.0, seed=seed),

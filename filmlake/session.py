@@ -39,10 +39,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: Spark's own checkpoint folder gets a new name in every session, and
+    # written tables have to be found again by the next one.
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from filmlake.plans.catalog import Catalog
 from filmlake.plans.maintenance import delete_entities, refresh_catalog, write_catalog
 from filmlake.plans.release_dates import read_release_dates, write_release_dates
 from filmlake.schemas import CATALOG_TABLES, DUMP_COLUMNS
+from filmlake.session import work_dir
 from filmlake.sources.catalog_store import CatalogStore
 from filmlake.sources.dumps import encode_dump_lines, read_dump
 from filmlake.sources.raw import MissingInputError, RawTables
@@ -134,3 +136,10 @@ def test_plans_have_no_cartesian_products_or_row_udfs(spark, small_dir, job):
 def test_filters_reach_the_parquet_scan(spark, small_dir):
     plan = jobs.multi_director_movies(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(title_type), EqualTo(title_type,movie)" in plan
+
+
+def test_written_tables_stay_where_the_setting_says():
+    """The next session has to find them, so the folder Spark names anew for each session doesn't count."""
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"},
+                              sparkContext=SimpleNamespace(getCheckpointDir=lambda: "/shared/1ba2935d"))
+    assert work_dir(session) == "/shared"
