@@ -5,8 +5,8 @@ it in the same document. Equal windows have equal smallest hashes among the shor
 windows are gathered by that hash, in runs of neighbours that share it:
 
 1. Runs with the same hash and content are settled without their text: the first stays, later ones go.
-2. The first runs of different contents with one hash may overlap in part. Their texts are joined in
-   document order and their suffixes sorted. Where the previous suffix in that order, the previous smaller
+2. The first runs of different contents with one hash may overlap in part, and a run may repeat its own
+   windows. Their texts are joined in document order and their suffixes sorted. Where the previous suffix in that order, the previous smaller
    position, shares 100 bytes, the longest previous factor is long enough and the window goes.
 3. A hash with very many different contents is the edge of a passage that many documents share. Its windows
    are dealt out singly by their own content, so that no task gets all of them.
@@ -34,6 +34,8 @@ _LOW_BYTES, _CONTENT_BYTES = 5, 6
 _FACTORS = np.random.default_rng(71).integers(1, 2 ** 63, 300, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE = _FACTORS[:256]
 _SETTLED, _COMPARE, _DEAL_OUT = 1, 2, 3
+#: Added to the length of a run in which a window occurs twice.
+_PERIODIC = 128
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -70,6 +72,15 @@ def window_runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return starts, lengths, _mixed(low[starts]), content, windows
 
 
+def repeats_itself(starts: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Whether a window occurs twice within each run, as in a short word repeated over and over."""
+    run = np.repeat(np.arange(len(starts), dtype=np.uint64), lengths)
+    hashes = np.sort(run << np.uint64(32) | windows >> np.uint64(32))
+    out = np.zeros(len(starts), bool)
+    out[(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(32)).astype(np.int64)] = True
+    return out
+
+
 def earlier_matches(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For ascending window starts in ``text``, the index of the first window with the same bytes."""
     codes, width = text.astype(np.uint64), 1
@@ -116,7 +127,8 @@ def _send_runs(slots: int):
             waiting, size = [], 0
             for i, (doc_id, key, text) in enumerate(zip(batch["doc_id"], batch["key"], batch["text"], strict=True)):
                 raw = text.encode("utf-8", "replace")
-                starts, lengths, lows, contents, _ = window_runs(raw)
+                starts, lengths, lows, contents, windows = window_runs(raw)
+                lengths = lengths + _PERIODIC * repeats_itself(starts, lengths, windows)
                 waiting.append((np.full(len(starts), doc_id), np.full(len(starts), key), starts, lengths, lows, contents))
                 size += len(raw)
                 if size > _BATCH_BYTES or i == len(batch) - 1:
@@ -150,13 +162,14 @@ def _settle_runs(rows: pd.DataFrame) -> pd.DataFrame:
     starts, lengths = _column(rows, "starts", "<u4").astype(np.int64), _column(rows, "lengths", "u1").astype(np.int64)
     order = np.lexsort((starts, ids, contents, lows))
     ids, keys, lows, contents, starts, lengths = (x[order] for x in (ids, keys, lows, contents, starts, lengths))
+    periodic, lengths = lengths >= _PERIODIC, lengths % _PERIODIC
     new_low = np.diff(lows, prepend=lows[:1] + np.uint64(1)) != 0
     new = new_low | (np.diff(contents, prepend=contents[:1]) != 0)
     first = np.flatnonzero(new)[np.cumsum(new) - 1]
     again = (ids != ids[first]) | (starts != starts[first])  # a repeated row isn't earlier than itself
     group = np.cumsum(new_low) - 1
     different = np.bincount(group, new)[group]
-    kind = np.where(again, _SETTLED, np.where(different < 2, 0, np.where(different > MOST_CONTENTS, _DEAL_OUT, _COMPARE)))
+    kind = np.where(again, _SETTLED, np.where((different < 2) & ~periodic, 0, np.where(different > MOST_CONTENTS, _DEAL_OUT, _COMPARE)))
     return pd.DataFrame({"key": keys, "code": _code(starts, lengths, kind)})[kind > 0]
 
 

@@ -47,6 +47,14 @@ def test_removal_matches_a_search_through_all_windows(make_docs, odd_rows, monke
     assert got == plain_removal(rows)
 
 
+def test_short_periodic_texts(make_docs):
+    """Stretches whose windows all lie in one run that no other text shares, and one of two equal runs."""
+    rows = [(1, "a" * 150), (2, "=-" * 60), (3, "word " * 35 + "end"), (4, "z" * 299), (5, "b" * 100), (6, "c" * 101)]
+    found = repeated_passages.remove_repeated_passages(make_docs(rows)).collect()
+    got = sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found), key=repr)
+    assert got == plain_removal(rows) and got[0][2] == 149
+
+
 def test_long_and_no_texts(make_docs, odd_rows):
     found = {r["doc_id"]: r for r in repeated_passages.remove_repeated_passages(make_docs(odd_rows)).collect()}
     assert found[6]["n_removed"] == found[6]["n_bytes"] > 200_000 and found[6]["n_spans"] == 1
