@@ -6,8 +6,8 @@ windows are gathered by that hash, in runs of neighbours that share it:
 
 1. Runs with the same hash and content are settled without their text: the first stays, later ones go.
 2. The first runs of different contents with one hash may overlap in part, and a run may repeat its own
-   windows. Their texts are joined in document order and their suffixes sorted. Where the previous suffix in that order, the previous smaller
-   position, shares 100 bytes, the longest previous factor is long enough and the window goes.
+   windows. Their texts are joined in document order and their windows ranked by all 100 bytes. Of equal
+   windows the first stays and the later ones go.
 3. A hash with very many different contents is the edge of a passage that many documents share. Its windows
    are dealt out singly by their own content, so that no task gets all of them.
 """
