@@ -13,12 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import stored, whole_text
-
-
-def word_count(text: str = "text") -> Column:
-    """Words of a text, at least 1: a cheap measure in proportion to its tokens."""
-    return F.greatest(F.size(F.split(whole_text(text), "[ \n]+")), F.lit(1)).cast("long")
+from filmlake.llm.shared import stored
+from filmlake.llm.token_counts import encoded_length
 
 
 def _entropy(sources: DataFrame, exponent: float) -> float:
@@ -56,15 +52,15 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
 
     The most plentiful source is used once, others up to ``max_repeats`` times, so every row of
     ``docs`` occurs at least once (``repeat`` 0). ``position`` from 0 to 1 orders the mix: any stretch
-    of it holds the sources in about their weights. Rows without a source form one of their own, and NULL
-    texts count one token. Repeated rows are drawn as often as they occur.
+    of it holds the sources in about their weights. ``tokens`` is by default the encoded length of the text.
+    Rows without a source form one of their own, and texts without tokens count one. Repeated rows are drawn as often as they occur.
 
     Documents are dealt into blocks of about ``block_tokens`` by a hash. A last, partial permutation
     takes whole blocks and the part of one more that its budget leaves room for, so sources of any
     size are cut without sorting them.
     """
     rows = stored(docs.select("doc_id", F.col(source).cast("string").alias("source"),
-                              (word_count() if tokens is None else tokens).cast("long").alias("tokens"))
+                              F.greatest(encoded_length() if tokens is None else tokens, F.lit(1)).cast("long").alias("tokens"))
                   .withColumn("source", F.coalesce("source", F.lit(""))))
     totals = rows.groupBy("source").agg(F.sum("tokens").alias("source_tokens"))
     every = Window.partitionBy()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.shared import stored, whole_text
@@ -12,17 +12,22 @@ from filmlake.llm.tokens import ID_BYTES, encoder
 _BAND = 1024
 
 
+def encoded_length(text: str = "text", tokenizer: str | None = None) -> Column:
+    """Number of token ids of each whole text; 0 for NULL and empty texts."""
+    @F.pandas_udf("long")
+    def lengths(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(ids) // ID_BYTES for ids in encoder(tokenizer).encode(texts)], dtype="int64")
+
+    return lengths(whole_text(text))
+
+
 def length_histogram(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Documents per encoded length: length, documents. NULL and empty texts have length 0.
 
     Every whole text is encoded once; equal lengths are added up before they are shuffled. Repeated
     rows count as often as they occur, and only the text column is read.
     """
-    @F.pandas_udf("long")
-    def lengths(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(ids) // ID_BYTES for ids in encoder(tokenizer).encode(texts)], dtype="int64")
-
-    return docs.select(lengths(whole_text("text")).alias("length")).groupBy("length").agg(
+    return docs.select(encoded_length("text", tokenizer).alias("length")).groupBy("length").agg(
         F.count(F.lit(1)).alias("documents"))
 
 

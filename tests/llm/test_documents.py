@@ -157,3 +157,10 @@ def test_mix_reaches_its_weights_and_leaves_nothing_out(make_docs, odd_rows):
     odd = make_docs(odd_rows)
     assert mixing.apply_mix(odd, mixing.mix_sources(odd)).count() >= len(odd_rows)
     assert mixing.mix_sources(odd.limit(0)).count() == 0
+
+
+def test_sources_without_spaces_weigh_by_their_tokens(make_docs):
+    texts = {"spaced": "the cat sat on the mat " * 40, "unspaced": "漢字仮名交じり文" * 40, "tabs": "a\tb\t12\t" * 60, "empty": None}
+    draws = mixing.mix_sources(make_docs([(i, text, name) for i, (name, text) in enumerate(texts.items())])).collect()
+    lengths = {name: max(1, len(ids) // 4) for name, ids in zip(texts, WordEncoder().encode([t or "" for t in texts.values()]), strict=True)}
+    assert {r["source"]: r["tokens"] for r in draws} == lengths and lengths["unspaced"] > 240
