@@ -46,7 +46,7 @@ _POSTING = ", ".join(f"{c} long" for c in ("token", "doc", "size", "place", "alo
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Distinct 64-bit hashes of all runs of ``words`` words, A-Z read as a-z. Fewer words: the whole sequence."""
     found = (text or "").encode("utf-8", "replace").lower().split()
-    if len(found) <= words:
+    if len(found) < words:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(found))] if found else [], np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
     runs = hashes[:len(hashes) - words + 1].copy()

@@ -41,6 +41,7 @@ def test_groups_match_all_pairs(make_docs, odd_rows, turns):
     """Chains of edited copies, so that some members link only through others; similarities on both sides of 0.8."""
     rng = random.Random(turns)
     rows = [r for r in odd_rows if len(r[1] or "") < 1000] + [(20, "Few words"), (21, "few WORDS"), (22, "few words more")]
+    rows += [(26, "ha ha ha ha ha"), (27, "ha Ha ha ha ha ha"), (28, "ha ha ha ha")]
     rows += [(23, "é É x"), (24, "É é x"), (25, "one two three four five six seven")]
     for group in range(8):
         base = " ".join(f"g{group}w{i}" for i in range(rng.choice([12, 60, 150])))
