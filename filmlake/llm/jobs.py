@@ -13,6 +13,8 @@ from filmlake.llm import (
     chat_format,
     exact_duplicates,
     host_rules,
+    importance_resampling,
+    lexical_search,
     mixing,
     near_duplicates,
     packing,
@@ -97,3 +99,13 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occur earlier in the documents, with a digest of what is left."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_the_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words are most like the benchmark's likelier than others."""
+    return importance_resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best-ranked documents for each benchmark item."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
