@@ -14,6 +14,7 @@ from filmlake.llm import (
     exact_duplicates,
     host_rules,
     importance_resampling,
+    language_model,
     lexical_search,
     mixing,
     near_duplicates,
@@ -109,3 +110,10 @@ def documents_like_the_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best-ranked documents for each benchmark item."""
     return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by an n-gram model that a seventh of them is kept out of."""
+    held_out = quality_model.is_held_out(folds=7, fold=2)
+    scores = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])

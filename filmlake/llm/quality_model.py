@@ -122,9 +122,9 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int
     return model
 
 
-def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
-    """Whether a document is kept out of learning: a fixed fifth of the ids, by their checksum."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
+def is_held_out(doc_id: str = "doc_id", folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document is kept out of learning: a fixed share of the ids, by their checksum."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> BoostedTrees:
