@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from filmlake.llm.shared import stored, whole_text
 
 WINDOW = 8
+#: Documents that the prior counts for at most, which it does where hosts don't differ by more than chance.
+MOST_STRENGTH = 1e4
 _SPACES = b" \t\n\x0b\x0c\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -70,17 +72,22 @@ def _measures(texts: pd.Series) -> pd.DataFrame:
 def host_rates(failures: DataFrame) -> DataFrame:
     """Per host: documents, failed ones and the shrunk failure rate, from rows (host, base_failed).
 
-    The prior's mean and strength are the moments of the hosts' own rates, so small hosts lean on
-    the corpus and large ones on their own record. Hosts are added up before they are shuffled.
+    The prior's mean is the failure rate of all documents. Its strength follows from how much more the hosts' rates
+    scatter around it than chance alone explains: a host's rate over n documents has a variance of
+    mean * (1 - mean) / n by chance, and what hosts differ by comes on top. So hosts with few documents lean on the corpus
+    and large ones on their own record. Hosts are added up before they are shuffled.
     """
     hosts = stored(failures.where(F.col("host").isNotNull()).groupBy("host")
                    .agg(F.count(F.lit(1)).alias("documents"),
                         F.sum(F.col("base_failed").cast("long")).alias("failed")))
-    rate = F.col("failed") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
-    mean = min(max(mean if mean is not None else 0.5, 1e-3), 1 - 1e-3)
+    n, failed, count, squares = hosts.agg(F.sum("documents"), F.sum("failed"), F.count(F.lit(1)),
+                                          F.sum(F.col("documents").cast("double") ** 2)).first()
+    mean = min(max(failed / n if n else 0.5, 1e-3), 1 - 1e-3)
     spread = mean * (1 - mean)
-    strength = min(max(spread / variance - 1, 1.0), 1e4) if variance else 1e4
+    scatter = hosts.agg(F.sum(F.col("documents") * (F.col("failed") / F.col("documents") - mean) ** 2)).first()[0] or 0.0
+    # Expected scatter: (count - 1) * spread by chance, and (n - squares / n) times the variance between hosts.
+    between = (scatter - (count - 1) * spread) / (n - squares / n) if count > 1 and n > count else 0.0
+    strength = min(max(spread / between - 1, 1.0), MOST_STRENGTH) if between > 0 else MOST_STRENGTH
     shrunk = (F.col("failed") + mean * strength) / (F.col("documents") + strength)
     return hosts.withColumn("host_rate", shrunk)
 
