@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlake.llm.components import connected_components
-from filmlake.llm.shared import stored, whole_text
+from filmlake.llm.shared import stored, unused_names, whole_text
 
 #: Words in a shingle, and the similarity from which documents link, in percent.
 WORDS, PERCENT = 5, 80
@@ -39,8 +39,9 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: 64-bit words of the parity bits that sum up a set for the suffix filter.
 _PARITY_WORDS = 8
 _PARITIES = [f"parity{i}" for i in range(_PARITY_WORDS)]
-_CARRIED = ["doc", "size", "place", "alone", *_PARITIES, "component"]
-_POSTING = ", ".join(f"{c} long" for c in ("token", "doc", "size", "place", "alone", *_PARITIES))
+_CARRIED = ["doc", "size", "place", "component"]
+_POSTING = "token long, doc long, size int, place int"
+_SUMMARY = ", ".join(f"{c} long" for c in ("doc", "size", "alone", *_PARITIES))
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -153,40 +154,49 @@ def shingle_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) ->
 
 
 def _postings(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each shared shingle in a document's prefix, with its position in the whole set.
-
-    The set is summed up by whether each part of the hash space holds an even or odd number of its shared shingles.
-    """
-    parts = 64 * _PARITY_WORDS
+    """A row for each shared shingle in a document's prefix, with its position in the whole set."""
     for batch in batches:
         counts = batch["prefix"].to_numpy()
         tokens = [np.frombuffer(t, "<i8") for t in batch["tokens"]]
         alone = batch["n_shingles"].to_numpy() - np.array([len(t) for t in tokens], np.int64)
-        odd = np.stack([np.bincount(t % parts, minlength=parts) & 1 for t in tokens]).astype(np.uint8)
-        of_doc = pd.DataFrame(np.packbits(odd, axis=1).view("<i8"), columns=_PARITIES)
-        of_doc.insert(0, "doc", batch["doc_id"].to_numpy())
-        of_doc.insert(1, "size", batch["n_shingles"].to_numpy())
-        of_doc.insert(2, "alone", alone)
-        rows = of_doc.loc[np.repeat(np.arange(len(batch)), counts)]
-        rows["token"] = np.concatenate([t[:c] for t, c in zip(tokens, counts, strict=True)])
-        rows["place"] = np.concatenate([np.arange(a, a + c) for a, c in zip(alone, counts, strict=True)])
-        yield rows
+        yield pd.DataFrame({
+            "token": np.concatenate([t[:c] for t, c in zip(tokens, counts, strict=True)]),
+            "doc": np.repeat(batch["doc_id"].to_numpy(), counts), "size": np.repeat(batch["n_shingles"].to_numpy(), counts),
+            "place": np.concatenate([np.arange(a, a + c) for a, c in zip(alone, counts, strict=True)])})
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length, positional and suffix filters for two postings (structs) of one shingle.
+def _summaries(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each set summed up by whether each part of the hash space holds an even or odd number of its shared shingles."""
+    parts = 64 * _PARITY_WORDS
+    for batch in batches:
+        tokens = [np.frombuffer(t, "<i8") for t in batch["tokens"]]
+        odd = np.array([np.bincount(t % parts, minlength=parts) & 1 for t in tokens], np.uint8).reshape(-1, parts)
+        out = pd.DataFrame(np.packbits(odd, axis=1).view("<i8"), columns=_PARITIES)
+        sizes = batch["n_shingles"].to_numpy()
+        yield out.assign(doc=batch["doc_id"].to_numpy(), size=sizes, alone=sizes - np.array([len(t) for t in tokens], np.int64))
 
-    Sets differ by at least as many shingles as their parity bits do, besides those that one document alone has.
-    """
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Length and positional filters for two postings (structs) of one shingle."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     rest = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))
-    apart = F.col(f"{a}.alone") + F.col(f"{b}.alone")
-    for parity in _PARITIES:
-        apart += F.bit_count(F.col(f"{a}.{parity}").bitwiseXOR(F.col(f"{b}.{parity}")))
     return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-            & ((rest + before) * (100 + percent) >= percent * (size_a + size_b))
-            & ((size_a + size_b - apart) * (100 + percent) >= 2 * percent * (size_a + size_b)))
+            & ((rest + before) * (100 + percent) >= percent * (size_a + size_b)))
+
+
+def _sifted(pairs: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """The suffix filter: pairs (a, b) whose summaries leave room for a link.
+
+    Sets differ by at least as many shingles as their parity bits do, besides those that one document alone has.
+    """
+    a, b = (summaries.select(F.struct(*summaries.columns).alias(name)) for name in ("x", "y"))
+    both = pairs.join(a, F.col("a") == F.col("x.doc")).join(b, F.col("b") == F.col("y.doc"))
+    apart = F.col("x.alone") + F.col("y.alone")
+    for parity in _PARITIES:
+        apart += F.bit_count(F.col(f"x.{parity}").bitwiseXOR(F.col(f"y.{parity}")))
+    sizes = F.col("x.size") + F.col("y.size")
+    return both.where((sizes - apart) * (100 + percent) >= 2 * percent * sizes).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -259,6 +269,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     postings = stored(postings.join(several, "token"))
     candidates = postings.select(F.col("doc").alias("doc_id")).distinct()
     sets = stored(sets.select("doc_id", "n_shingles", "tokens").join(candidates, "doc_id", "left_semi"))
+    summaries = stored(sets.mapInPandas(_summaries, _SUMMARY))
     components = tried = None
     for turn in range(turns + 1):
         if components is None:
@@ -269,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
         pairs = _some_pairs(placed, percent, turn) if turn < turns else _open_pairs(placed, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
-        links = links.unionByName(stored(_verified(pairs, sets, percent)))
+        links = links.unionByName(stored(_verified(stored(_sifted(pairs, summaries, percent)), sets, percent)))
         components = connected_components(links)
     return found.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
@@ -278,5 +289,6 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with the smallest doc_id of each group of linked documents, columns unchanged."""
     groups = near_duplicate_groups(docs, words, percent)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")))
-    return docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
+    [gone] = unused_names(docs, "gone")
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(gone)))
+    return docs.join(dropped, F.col("doc_id") == F.col(gone), "left_anti")

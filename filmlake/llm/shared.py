@@ -27,3 +27,14 @@ def stored(df: DataFrame) -> DataFrame:
 def whole_text(column: str) -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with underscores added until ``df`` has no such column, whatever its case."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
