@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.llm.shared import stored, whole_text
+from filmlake.llm.shared import stored, unused_names, whole_text
 
 CHUNK_BYTES = 4096
 _BLOCK_CHUNKS = 256
@@ -111,14 +111,14 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     no numbered document has all stay.
     """
     groups = stored(exact_groups(docs).where("group_size > 1"))
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    again = (groups.where(F.col("kept") & F.col("doc_id").isNotNull())
-             .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).count().where("count > 1"))
-    left = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id"))
-                     & (F.sha2(whole_text("text"), 256) == F.col("_sha")), "left_anti")
-    again = stored(again.select("_id", "_sha"))
+    key, sha = unused_names(docs, "key", "sha")
+    named = groups.select(F.col("doc_id").alias(key), F.col("text_sha256").alias(sha), "kept")
+    dropped = named.where(~F.col("kept")).select(key, sha)
+    again = stored(named.where(F.col("kept") & F.col(key).isNotNull()).groupBy(key, sha).count().where("count > 1").select(key, sha))
+    digest = F.sha2(whole_text("text"), 256)
+    left = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col(key)) & (digest == F.col(sha)), "left_anti")
     if again.isEmpty():
         return left
-    same = (F.col("doc_id") == F.col("_id")) & (F.sha2(whole_text("text"), 256) == F.col("_sha"))
+    same = (F.col("doc_id") == F.col(key)) & (digest == F.col(sha))
     return left.join(again, same, "left_anti").unionByName(
         left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -49,7 +49,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.read_archives(spark, root).drop("payload", "url")
 
 
-_DIGESTS = T.StructType([T.StructField("turns_sha256", T.StringType()), T.StructField("loss_chars", T.LongType()),
+_DIGESTS = T.StructType([T.StructField("n_turns", T.LongType()), T.StructField("turns_sha256", T.StringType()), T.StructField("loss_chars", T.LongType()),
                          T.StructField("loss_sha256", T.StringType()), T.StructField("formatted_chars", T.LongType())])
 
 
@@ -57,9 +57,10 @@ _DIGESTS = T.StructType([T.StructField("turns_sha256", T.StringType()), T.Struct
 def _chat_digests(formatted: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, places in zip(formatted, spans, strict=True):
-        turns = "".join(f"{role}\n{said}\n" for role, said in chat_format.parse(text))
+        found = chat_format.parse(text)
+        turns = "".join(f"{role}\n{said}\n" for role, said in found)
         loss = chat_format.loss_text(text, places)
-        rows.append((hashlib.sha256(turns.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(),
+        rows.append((len(found), hashlib.sha256(turns.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest(),
                      len(text)))
     return pd.DataFrame(rows, columns=_DIGESTS.names)
 
@@ -67,8 +68,7 @@ def _chat_digests(formatted: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations and read the turns and the loss mask back from the output, as digests."""
     formatted = chat_format.format_conversations(conversations)
-    return formatted.select("conv_id", "n_turns", _chat_digests("formatted", "spans").alias("d")).select(
-        "conv_id", "n_turns", "d.*")
+    return formatted.select("conv_id", _chat_digests("formatted", "spans").alias("d")).select("conv_id", "d.*")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import stored
+from filmlake.llm.shared import stored, unused_names
 from filmlake.llm.token_counts import encoded_length
 
 
@@ -99,8 +99,9 @@ def apply_mix(docs: DataFrame, draws: DataFrame) -> DataFrame:
     Each row occurs once and again for every further draw of its id. Draws of an id are numbered without
     gaps, so the last one tells how many there are. Rows with a NULL id are taken once.
     """
+    key, more = unused_names(docs, "key", "more")
     again = (draws.where((F.col("repeat") > 0) & F.col("doc_id").isNotNull())
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeat").cast("int").alias("_more")))
-    return (docs.join(again, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("_more", F.explode(F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)))))
+             .groupBy(F.col("doc_id").alias(key)).agg(F.max("repeat").cast("int").alias(more)))
+    return (docs.join(again, F.col("doc_id") == F.col(key), "left")
+            .withColumn(more, F.explode(F.sequence(F.lit(0), F.coalesce(more, F.lit(0)))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

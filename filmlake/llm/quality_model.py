@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.llm.shared import whole_text
+from filmlake.llm.shared import unused_names, whole_text
 
 _CLASSES = {
     "lower": b"abcdefghijklmnopqrstuvwxyz",
@@ -160,4 +160,5 @@ def with_quality(docs: DataFrame, model: BoostedTrees, column: str = "score") ->
 
 def keep_good(docs: DataFrame, model: BoostedTrees, threshold: float = 0.3) -> DataFrame:
     """The documents that score at least ``threshold``, with their own columns."""
-    return with_quality(docs, model, "_quality").where(F.col("_quality") >= threshold).drop("_quality")
+    [quality] = unused_names(docs, "quality")
+    return with_quality(docs, model, quality).where(F.col(quality) >= threshold).drop(quality)

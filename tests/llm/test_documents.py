@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from filmlake.llm import exact_duplicates, host_rules, mixing, quality_model, token_counts
+from filmlake.llm import exact_duplicates, host_rules, mixing, near_duplicates, quality_model, token_counts
 from filmlake.llm.tokens import WordEncoder
 
 
@@ -78,6 +78,59 @@ def test_hosts_that_fail_mostly_are_turned_down(make_docs, odd_rows):
     assert host_rules.judge_documents(make_docs([])).count() == 0
 
 
+def test_small_hosts_lean_on_the_corpus(spark):
+    """A fifth of all documents fails. Hosts with one document say nothing on their own; large hosts that differ do."""
+    rows = [(f"small{i}", i % 5 == 0) for i in range(5000)]
+    rates = {r["host"]: r["host_rate"] for r in host_rules.host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
+    assert all(abs(rate - 0.2) < 0.02 for rate in rates.values())
+    rows += [(f"large{i}", k % 10 < (9 if i == 0 else 2)) for i in range(20) for k in range(200)]
+    rates = {r["host"]: r["host_rate"] for r in host_rules.host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
+    assert rates["large0"] > 0.7 and abs(rates["large1"] - 0.2) < 0.03 and abs(rates["small0"] - 0.2) < 0.15
+
+
+def test_own_columns_pass_through_whatever_their_names(make_docs, odd_rows):
+    names = ["key", "sha", "more", "gone", "quality", "Key_", "_id", "_sha", "_more", "_quality"]
+    docs = make_docs([(100 + i, f"text number {i} " * 9, f"s{i % 3}") for i in range(12)] + odd_rows)
+    for name in names:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    model = quality_model.fit_trees(np.zeros((0, len(quality_model.STATISTICS))), np.zeros(0))
+    for left in (quality_model.keep_good(docs, model), exact_duplicates.drop_exact_duplicates(docs),
+                 near_duplicates.drop_near_duplicates(docs), mixing.apply_mix(docs, mixing.mix_sources(docs))):
+        assert left.columns == docs.columns
+        kept = left.where("doc_id >= 100").collect()
+        assert len(kept) >= 12 and all(r[name] == f"{name}{r['doc_id']}" for r in kept for name in names)
+
+
+def test_trees_score_like_a_walk_from_node_to_node():
+    rng = np.random.default_rng(8)
+    rows = rng.random((300, 4))
+    model = quality_model.fit_trees(rows, (rows[:, 1] > rows[:, 2]).astype(float), trees=9, depth=3)
+    for row, score in zip(rows, model.scores(rows), strict=True):
+        total = model.base
+        for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves, strict=True):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+            total += leaves[node - len(features)]
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+
+
+def test_mix_follows_a_direct_calculation(make_docs):
+    """Shares 0.64, 0.32 and 0.04: the exponent that reaches the entropy, and the weights and repeats that follow."""
+    sizes = {"a": 640, "b": 320, "c": 40}
+    rows = [(i, "x", name) for i, name in enumerate(n for n, size in sizes.items() for _ in range(size))]
+    draws = mixing.mix_sources(make_docs(rows), tokens=F.lit(10), target_entropy=0.9, max_repeats=50, block_tokens=100).toPandas()
+    shares = np.array([0.64, 0.32, 0.04])
+
+    def weights(exponent):
+        return shares ** exponent / (shares ** exponent).sum()
+
+    exponent = max((e for e in np.linspace(0, 1, 5001) if -(weights(e) * np.log(weights(e))).sum() / np.log(3) >= 0.9), default=0)
+    found = draws.groupby("source").agg(weight=("weight", "first"), n=("doc_id", "size"))
+    assert np.allclose(found["weight"], weights(exponent), atol=1e-3)
+    assert np.allclose(found["n"] / [640, 320, 40], (0.64 / shares) ** (1 - exponent), rtol=0.03)
+
+
 def test_fingerprints_combine():
     raw = np.random.default_rng(5).integers(0, 256, 3_000_000, np.uint8).tobytes()
     for cut in (0, 1, 4096, 1_234_567, len(raw)):

@@ -33,6 +33,7 @@ def test_packing_places_every_token_once(spark, make_docs, odd_rows, small_dir):
         ends = (group["offset"] + group["length"]).tolist()
         assert group["offset"].tolist() == [0, *ends[:-1]] and ends[-1] <= 4096
         sizes.append(ends[-1])
+    assert len(sizes) <= sum(sizes) / 4096 * 1.02 + 2  # little padding
     assert packing.pack_documents(make_docs([])).count() == 0
 
 
