@@ -23,8 +23,8 @@ from filmlake.llm.ngram_trie import STEPS, NgramTrie, Smoothing, quantised
 from filmlake.llm.shared import stored, whole_text
 
 #: Text whose n-grams one slot holds, and text and documents that are sent together.
-SLOT_BYTES, BATCH_BYTES, BATCH_DOCS = 12_000_000, 12_000_000, 4000
-#: A word is common if it is more than one of this many. So there are no more common words than that.
+SLOT_BYTES, BATCH_BYTES, BATCH_DOCS = 8_000_000, 8_000_000, 4000
+#: How many of the most frequent words every task knows. Their number fits two bytes.
 COMMON = 60_000
 #: N-grams of one word in a slot; those of a commoner word are dealt into several by the word before.
 SPLIT_WORDS = 500_000
@@ -104,8 +104,8 @@ def count_words(texts: DataFrame) -> Words:
 
     counts = stored(texts.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = dict(counts.where((F.col("n") > total / COMMON) | (F.col("word") == int(_END))).collect())
-    documents = often.get(int(_END), 0)
+    often = dict(counts.orderBy(F.col("n").desc(), "word").limit(COMMON).collect())
+    documents = (counts.where(F.col("word") == int(_END)).agg(F.sum("n")).first()[0]) or 0
     often = {int(_START): documents, int(_END): documents} | often
     common = np.array(sorted(often), np.int64)
     return Words(total, distinct, documents, common, np.array([often[w] for w in common.tolist()], np.int64))
@@ -187,7 +187,7 @@ def _score_slot(words: Words, smoothing: Smoothing):
         codes = [np.concatenate([p[i] for p in parts]) for i in range(1, 2 * smoothing.order + 1)]
         ngrams = np.stack([words.unpack(*codes[i:i + 2]) for i in range(0, len(codes), 2)])
         rare, training = codes[0] == 0, np.concatenate(marked) % 2 == 1
-        del parts, codes
+        del parts, codes, rows["data"]
         trie = NgramTrie(NgramTrie.to_bytes(ngrams[:, training], (words.common, words.counts), words.total, words.distinct,
                                             smoothing))
         weight, context = trie.look_up(ngrams)
