@@ -72,6 +72,14 @@ def normalize_text(texts: pd.Series) -> pd.Series:
     return texts.map(normalize_text_value, na_action="ignore")
 
 
+def normalized(col: Column) -> Column:
+    """:func:`normalize_text_value` of a column. ASCII text never leaves the JVM; only the rest goes to Python workers."""
+    spaces = r"[\t-\r\x1c-\x20]+"  # the white space of ASCII
+    is_ascii = col.rlike(r"\A[\x00-\x7f]*\z")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(col), spaces, " "), r"\A |\ \z", "")
+    return F.when(is_ascii, plain).otherwise(normalize_text(F.when(~is_ascii, col)))
+
+
 # Ship this module's functions to Python workers by value, so the vectorised normaliser runs on
 # executors that do not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

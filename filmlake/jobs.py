@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.plans import analytics as A
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
-from filmlake.plans.release_dates import read_release_dates, titles_with_release_dates, write_release_dates
+from filmlake.plans.release_dates import publish_release_dates, read_release_dates, titles_with_release_dates, write_release_dates
 from filmlake.plans import graph as G
 from filmlake.plans import prediction as P
 from filmlake.plans import sketches as S
-from filmlake.plans import suite, trends
+from filmlake.plans import dump_checks, suite, trends
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
 from filmlake.plans.maintenance import write_catalog
 from filmlake.session import new_run_dir, work_dir
@@ -198,10 +198,8 @@ def build_person_awards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_release_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve release dates from stored lookup answers, write them as CSV and return the rows."""
-    c = open_catalog(spark, folder)
-    path = new_run_dir(spark, "release_dates") + "/release_dates.csv"
-    return write_release_dates(c, path)
+    """Resolve release dates from stored lookup answers, write them as the latest CSV of the shared folder and return the rows."""
+    return publish_release_dates(open_catalog(spark, folder), f"{work_dir(spark)}/release_dates")
 
 
 def apply_release_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,6 +252,14 @@ def duplicate_person_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_person_candidates(open_catalog(spark, folder))
 
 
+def company_box_office(spark: SparkSession, folder: str) -> DataFrame:
+    return A.company_box_office(open_catalog(spark, folder))
+
+
+def display_titles_for_region(spark: SparkSession, folder: str, region: str = "DE") -> DataFrame:
+    return A.display_titles_for_region(open_catalog(spark, folder), region)
+
+
 def award_summary_per_person(spark: SparkSession, folder: str) -> DataFrame:
     return A.award_summary_per_person(open_catalog(spark, folder))
 
@@ -350,6 +356,10 @@ def audit_catalog_references(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_reference_violations(open_catalog(spark, folder).tables())
 
 
+def profile_raw_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    return dump_checks.profile_raw_dumps(RawTables.from_folder(spark, folder))
+
+
 def run_report_suite(spark: SparkSession, folder: str, director: str = BUSY_DIRECTOR) -> DataFrame:
     """Build and stage the catalogue once, then run and write the twenty reports over it."""
     raw = RawTables.from_folder(spark, folder)
@@ -357,4 +367,4 @@ def run_report_suite(spark: SparkSession, folder: str, director: str = BUSY_DIRE
     write_catalog(spark, f"{run}/catalog", Catalog(raw, as_of_year(spark)).tables(), require_valid_keys=False)
     staged = CatalogStore(spark, f"{run}/catalog").read_all()
     c = Catalog(raw, as_of_year(spark), tables=staged)
-    return suite.run_report_suite(spark, c, f"{run}/reports", as_of_year(spark), director)
+    return suite.run_report_suite(spark, c, f"{work_dir(spark)}/reports", as_of_year(spark), director)

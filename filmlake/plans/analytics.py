@@ -6,6 +6,7 @@ id, so each input is shuffled once and the joins reuse that partitioning.
 
 from __future__ import annotations
 
+import string
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.casts import safe_int
 from filmlake.functions.stats import mean_as_double
-from filmlake.functions.text import normalize_text, normalize_text_value
+from filmlake.functions.text import normalize_text_value, normalized
 from filmlake.operators.integrity import prune_orphans
-from filmlake.operators.relational import top_n_per_group
+from filmlake.operators.relational import first_per_group, latest_per_key, top_n_per_group
 from filmlake.plans.catalog import Catalog
 from filmlake.plans.catalog_sql import CATALOG_CTES_SQL, RELEASE_DATES_CTES_SQL, safe_int_sql
 
@@ -129,10 +130,10 @@ def title_search(c: Catalog, q: str) -> DataFrame:
     if not needle:
         return titles.select("tconst", "primary_title").limit(0)
     alt_hits = (c.alt_titles.select(F.col("title_id").alias("tconst"), "title")
-                .where(F.contains(normalize_text(F.col("title")), F.lit(needle)))
+                .where(F.contains(normalized(F.col("title")), F.lit(needle)))
                 .select("tconst").distinct().withColumn("alt_hit", F.lit(True)))
-    own_hit = (F.contains(normalize_text(F.col("primary_title")), F.lit(needle))
-               | F.contains(normalize_text(F.col("original_title")), F.lit(needle)))
+    own_hit = (F.contains(normalized(F.col("primary_title")), F.lit(needle))
+               | F.contains(normalized(F.col("original_title")), F.lit(needle)))
     joined = titles.join(alt_hits, "tconst", "left")
     return joined.where(F.coalesce(own_hit, F.lit(False)) | F.coalesce(F.col("alt_hit"), F.lit(False))) \
         .select("tconst", "primary_title")
@@ -154,6 +155,43 @@ def actor_director_collaborations(c: Catalog) -> DataFrame:
         F.min("start_year").alias("first_year"))
 
 
+def company_box_office(c: Catalog) -> DataFrame:
+    """Per production company: its titles, how many have both figures, and these titles' budget, box office and profit.
+
+    Companies are told apart by their normalised name. Repeated links count once, and every company of a title gets
+    its full figures. The figures are those of the title's row with the greatest (budget, collections).
+    """
+    figures = latest_per_key(c.side("title_finance"), "tconst", ["budget", "collections"]).where(
+        F.col("budget").isNotNull() & F.col("collections").isNotNull())
+    links = (c.side("title_companies").where(F.col("role") == "production")
+             .select(normalized(F.col("company_name")).alias("company"), "tconst").dropna().distinct())
+    titled = prune_orphans(links, c.base_titles, "tconst", "tconst").join(figures, "tconst", "left")
+
+    def total(amount: F.Column) -> F.Column:
+        return F.sum(amount.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+    return titled.groupBy("company").agg(
+        F.count(F.lit(1)).alias("title_count"), F.count("budget").alias("financed_count"),
+        total(F.col("budget")).alias("total_budget"), total(F.col("collections")).alias("total_collections"),
+        total(F.col("collections").cast("decimal(20,0)") - F.col("budget")).alias("total_profit"))
+
+
+def display_titles_for_region(c: Catalog, region: str) -> DataFrame:
+    """The name to show for each title in a region: its first localised title there, else the primary one.
+
+    The first has the smallest whole-number ordering; other orderings come last, ties by their text. The case of ASCII letters in
+    region codes doesn't matter.
+    """
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    here = c.alt_titles.where((F.translate("region", upper, lower) == region.translate(str.maketrans(upper, lower)))
+                              & (F.col("title") != "") & F.col("title_id").isNotNull())
+    number = safe_int(F.col("ordering"))
+    first = first_per_group(here, ["title_id"], [number.isNull(), number, F.col("ordering"), F.col("title")], ["title"])
+    local = first.select(F.col("title_id").alias("tconst"), F.col("title").alias("localised"))
+    return c.base_titles.select("tconst", "primary_title").join(local, "tconst", "left").select(
+        "tconst", F.coalesce("localised", "primary_title").alias("display_title"), F.col("localised").isNotNull().alias("is_localised"))
+
+
 def co_star_pairs(c: Catalog, min_shared: int = 3) -> DataFrame:
     """Pairs of performers (nconst_a < nconst_b) who share at least ``min_shared`` titles.
 
@@ -183,7 +221,7 @@ def busiest_people_per_year(c: Catalog, k: int = 3) -> DataFrame:
 
 def duplicate_person_candidates(c: Catalog) -> DataFrame:
     """People sharing a normalised name and birth year with someone else."""
-    people = c.people.select("nconst", normalize_text(F.col("primary_name")).alias("name_key"),
+    people = c.people.select("nconst", normalized(F.col("primary_name")).alias("name_key"),
                              safe_int(F.col("birth_year")).alias("birth_year"))
     people = people.where(F.col("birth_year").isNotNull() & F.col("name_key").isNotNull())
     groups = people.groupBy("name_key", "birth_year").agg(F.count(F.lit(1)).alias("group_size")) \

@@ -31,10 +31,16 @@ DUMP_HEADER_LABELS: dict[str, str] = {
 SIDE_INPUTS = ["lookup_responses", "award_records", "title_locations", "title_finance",
                "title_companies"]
 
+# Fields of the crawled award file.
+AWARD_CSV_COLUMNS = ["nconst", "award_name", "category", "is_winner"]
+
 # The ten catalogue tables, in build order.
 CATALOG_TABLES = ["titles", "title_genres", "alt_titles", "people", "person_professions",
                   "person_known_for", "principals", "directors", "writers", "person_awards"]
 
+# Catalogue tables whose rows may name people that don't exist, unless they are set aside.
+TABLES_WITH_UNKNOWN_PEOPLE = ["principals", "person_awards"]
+
 # Primary keys of the catalogue tables; principals and person_awards have none.
 CATALOG_KEYS: dict[str, list[str]] = {
     "titles": ["tconst"],

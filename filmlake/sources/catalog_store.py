@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 BUCKET = "_bucket"
 BUCKETS_SETTING = "spark.filmlake.tableBuckets"
 DEFAULT_BUCKETS = 16
+#: The bucket of rows that are written with a table but don't belong to it.
+ASIDE = -1
 
 
 def bucket_of(columns: list[str], buckets: int) -> Column:
@@ -35,10 +37,14 @@ def bucket_of(columns: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets)).cast("int")
 
 
-def _entry(name: str, bucket: int) -> str:
+def entry_name(name: str, bucket: int) -> str:
     return f"{name}#{bucket:05d}"
 
 
+class OutdatedError(RuntimeError):
+    """Another writer published a version since the one a change is based on."""
+
+
 class CatalogStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
@@ -93,18 +99,22 @@ class CatalogStore:
                 for name, text in self._read_manifest(version).get("schemas", {}).items()}
 
     def commit(self, changed: dict[str, str], removed: list[str] | tuple[str, ...] = (),
-               meta: dict | None = None, schemas: dict[str, T.StructType] | None = None) -> int:
+               meta: dict | None = None, schemas: dict[str, T.StructType] | None = None,
+               based_on: int | None = None) -> int:
         """Publish a new version in which ``changed`` entries point at their new folders and
         ``removed`` entries are gone; ``meta`` replaces the published values when given, and
-        ``schemas`` adds or replaces table schemas."""
-        previous = self._read_manifest(None)
+        ``schemas`` adds or replaces table schemas. With ``based_on`` the change is refused with an
+        :class:`OutdatedError` when that isn't the latest version any more."""
+        versions = self.versions()
+        if based_on is not None and versions[-1:] != [based_on]:
+            raise OutdatedError(f"{self.root} has changed since version {based_on}")
+        previous = self._read_manifest(versions[-1] if versions else None)
         current = dict(previous["tables"])
         current.update({name: path[len(self.root) + 1:] for name, path in changed.items()})
         for name in removed:
             current.pop(name, None)
         known = dict(previous.get("schemas", {}))
         known.update({name: schema.json() for name, schema in (schemas or {}).items()})
-        versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
         body = json.dumps({"tables": current, "schemas": known, "buckets": self.buckets,
                            "meta": previous.get("meta", {}) if meta is None else meta},
@@ -117,7 +127,7 @@ class CatalogStore:
             out.close()
         if not self._fs.rename(tmp, self._Path(f"{self._manifest_dir()}/{version}.json")):
             self._fs.delete(tmp, False)
-            raise RuntimeError(f"another writer published version {version} of {self.root}")
+            raise OutdatedError(f"another writer published version {version} of {self.root}")
         return version
 
     # --- bucketed tables ---------------------------------------------------------------------
@@ -126,16 +136,23 @@ class CatalogStore:
         """The bucket entries of table ``name`` and their folders."""
         return {e: p for e, p in self.manifest(version).items() if e.split("#", 1)[0] == name}
 
+    def new_folder(self, name: str) -> str:
+        """A fresh folder for something to publish under ``name``."""
+        return f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+
     def stage(self, name: str, df: DataFrame, bucket_columns: list[str],
-              only: list[int] | None = None) -> tuple[str, dict[str, str]]:
+              only: list[int] | None = None, aside: Column | None = None) -> tuple[str, dict[str, str]]:
         """Write ``df`` in buckets of ``bucket_columns`` to a new folder; invisible until committed.
 
-        With ``only`` just those buckets are written. Returns the folder and the entry of each
+        With ``only`` just those buckets are written. Rows for which ``aside`` holds are written apart, where
+        :meth:`read_aside` finds them, and never become part of the table. Returns the folder and the entry of each
         bucket that received rows. The rebalance hint lets adaptive execution split a large bucket
         over several files and merge small ones.
         """
-        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        folder = self.new_folder(name)
         rows = df.withColumn(BUCKET, bucket_of(bucket_columns, self.buckets))
+        if aside is not None:
+            rows = rows.withColumn(BUCKET, F.when(aside, F.lit(ASIDE)).otherwise(F.col(BUCKET)))
         if only is not None:
             rows = rows.where(F.col(BUCKET).isin(*only))
         rows.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
@@ -143,9 +160,21 @@ class CatalogStore:
         for b in (only if only is not None else range(self.buckets)):
             path = f"{folder}/{BUCKET}={b}"
             if self.exists(path):
-                written[_entry(name, b)] = path
+                written[entry_name(name, b)] = path
         return folder, written
 
+    def read_staged(self, written: dict[str, str], schema: T.StructType) -> DataFrame:
+        """Staged buckets as a table, whether or not they are published."""
+        return self._read(sorted(written.values()), schema)
+
+    def read_aside(self, folder: str, schema: T.StructType) -> DataFrame:
+        """The rows that were written apart when ``folder`` was staged."""
+        path = f"{folder}/{BUCKET}={ASIDE}"
+        return self._read([path] if self.exists(path) else [], schema)
+
+    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def publish_tables(self, staged: dict[str, dict[str, str]], schemas: dict[str, T.StructType],
                        partial: bool = False) -> int:
         """Publish staged tables together. A full table replaces every old bucket entry; with
@@ -169,10 +198,7 @@ class CatalogStore:
         schemas = self.schemas(version)
         if name not in schemas:
             raise KeyError(f"table '{name}' is not in the catalogue at {self.root}")
-        paths = sorted(self.entries(name, version).values())
-        if not paths:
-            return self.spark.createDataFrame([], schemas[name])
-        return self.spark.read.schema(schemas[name]).parquet(*paths)
+        return self.read_staged(self.entries(name, version), schemas[name])
 
     def read_all(self, version: int | None = None) -> dict[str, DataFrame]:
         return {name: self.read(name, version) for name in self.schemas(version)}

@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.schemas import DUMP_COLUMNS, SIDE_INPUTS
-from filmlake.sources.dumps import decode_dump
+from filmlake.schemas import AWARD_CSV_COLUMNS, DUMP_COLUMNS, SIDE_INPUTS
+from filmlake.sources.dumps import decode_dump, encode_dump_lines, read_dump_fields
+from filmlake.sources.files import read_csv, write_csv
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +45,22 @@ class RawTables:
                 tables[name] = _LazyParquet(spark, path)
         return cls(tables, where=folder)
 
+    @classmethod
+    def from_text(cls, spark: SparkSession, folder: str) -> RawTables:
+        """Text files as the dumps and the crawlers write them: ``<folder>/<dump name>.tsv`` for the seven dumps and
+        ``<folder>/award_records.csv``, all read by position."""
+        folder = folder.rstrip("/")
+        tables = {name: read_dump_fields(spark, f"{folder}/{name}.tsv", columns) for name, columns in DUMP_COLUMNS.items()}
+        tables["award_records"] = read_csv(spark, f"{folder}/award_records.csv", AWARD_CSV_COLUMNS)
+        return cls(tables, where=folder)
+
+    def write_text(self, folder: str) -> None:
+        """Write the files that :meth:`from_text` reads. Further columns of the award records are left out."""
+        folder = folder.rstrip("/")
+        for name, columns in DUMP_COLUMNS.items():
+            encode_dump_lines(self.stored(name), columns).write.text(f"{folder}/{name}.tsv")
+        write_csv(self.stored("award_records").select(*AWARD_CSV_COLUMNS), f"{folder}/award_records.csv")
+
     def has(self, name: str) -> bool:
         return name in self._tables
 

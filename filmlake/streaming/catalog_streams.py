@@ -2,7 +2,8 @@
 
 Each job reads arriving files of one raw table, keeps per-key state with a streaming aggregate (so
 the newest answer, the best rating row or the award counts survive restarts in the checkpoint),
-and merges each micro-batch's changed keys into a :class:`KeyedTable`. Rows may arrive in any
+and merges each micro-batch's changed keys into a :class:`KeyedTable`, or, for ratings, into the titles table
+of the written catalogue. Rows may arrive in any
 order: the aggregates are order-free (a maximum over a struct, counts, minimum and maximum), so a
 late, older row never wins over a newer one. Merges are published with their batch id, so a batch
 Spark replays after a failure is not applied twice.
@@ -19,17 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from filmlake.functions.casts import RATING_TYPE, safe_decimal
+from filmlake.functions.casts import safe_decimal
 from filmlake.functions.lookup import release_info
+from filmlake.operators.relational import update_from
 from filmlake.schemas import DUMP_COLUMNS
+from filmlake.sources.catalog_store import CatalogStore, OutdatedError, bucket_of, entry_name
 from filmlake.sources.dumps import decode_dump
 from filmlake.sources.keyed_table import KeyedTable
 
 RELEASE_DATE_SCHEMA = T.StructType([T.StructField("tconst", T.StringType()),
                                     T.StructField("title_type", T.StringType()),
                                     T.StructField("release_date", T.StringType())])
-TITLE_RATING_SCHEMA = T.StructType([T.StructField("tconst", T.StringType()),
-                                    T.StructField("rating", T.DecimalType(18, 6))])
 AWARD_SUMMARY_SCHEMA = T.StructType([T.StructField("nconst", T.StringType()),
                                      T.StructField("award_name", T.StringType()),
                                      T.StructField("nominations", T.LongType()),
@@ -89,28 +90,53 @@ def current_release_dates(spark: SparkSession, root: str, titles: DataFrame) ->
     return release_date_table(spark, root).read().join(titles.select("tconst"), "tconst", "left_semi")
 
 
-def rating_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root.rstrip('/')}/table", ["tconst"], TITLE_RATING_SCHEMA)
+def merge_ratings(spark: SparkSession, catalog: str, ratings: DataFrame, stream: str, batch_id: int, attempts: int = 5) -> bool:
+    """Overwrite the ratings of titles in the catalogue written at ``catalog``; False if the batch was applied before.
+
+    ``ratings`` has one row per tconst. Only the buckets of the titles table that hold one of them are written again, and published
+    together with the batch id of this ``stream``. If another writer publishes a version in the meantime, the merge starts over
+    from that one, so neither change is lost.
+    """
+    applied = f"batch of {stream}"
+    for attempt in range(attempts):
+        store = CatalogStore(spark, catalog)
+        version = store.versions()[-1]
+        meta = store.meta(version)
+        if batch_id <= meta.get(applied, -1):
+            return False
+        schema, entries = store.schemas(version)["titles"], store.entries("titles", version)
+        bucket = bucket_of(["tconst"], store.buckets)
+        touched = [b for (b,) in ratings.select(bucket).distinct().collect()]  # at most a small number for each bucket
+        old = {entry_name("titles", b): entries[entry_name("titles", b)] for b in touched if entry_name("titles", b) in entries}
+        merged = update_from(store.read_staged(old, schema), ratings, "tconst", ["rating"]).select(*schema.names)
+        _, written = store.stage("titles", merged, ["tconst"], only=touched) if old else ("", {})
+        try:
+            store.commit(written, meta={**meta, applied: batch_id}, based_on=version)
+            return True
+        except OutdatedError:
+            if attempt == attempts - 1:
+                raise
+    return False
 
 
-def stream_rating_updates(spark: SparkSession, source: str, titles: DataFrame, root: str,
+def stream_rating_updates(spark: SparkSession, source: str, catalog: str, root: str,
                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Merge ratings arriving as stored dump rows under ``source`` into the written titles table.
+    """Merge ratings arriving as stored dump rows under ``source`` into the titles table of the catalogue at ``catalog``.
 
-    The titles table (tconst, rating) is first written from ``titles`` with no ratings. Per tconst
-    the arrived row with the greatest (average_rating, num_votes) raw text wins, and its validated
+    Per tconst the arrived row with the greatest (average_rating, num_votes) raw text wins, and its validated
     rating overwrites the title's rating; rows of unknown tconsts change nothing.
     """
-    table = rating_table(spark, root)
-    table.initialise(titles.select("tconst", F.lit(None).cast(RATING_TYPE).alias("rating")))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in DUMP_COLUMNS["title_ratings"]])
     rows = decode_dump(_source(spark, source, schema, max_files), "title_ratings")
     best = (rows.where(F.col("tconst").isNotNull()).groupBy("tconst")
             .agg(F.max(F.struct("average_rating", "num_votes")).alias("best")))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ratings = batch.select("tconst", safe_decimal(F.col("best.average_rating")).alias("rating"))
-        table.merge(batch_id, updates=ratings)
+        ratings = batch.select("tconst", safe_decimal(F.col("best.average_rating")).alias("rating")).persist()
+        try:
+            merge_ratings(batch.sparkSession, catalog, ratings, root.rstrip("/"), batch_id)
+        finally:
+            ratings.unpersist()
 
     return _start(best, root, "rating_updates", apply_batch, available_now)
 

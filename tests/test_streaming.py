@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmlake import jobs
+from filmlake.plans.catalog import Catalog
+from filmlake.sources.catalog_store import CatalogStore
 from filmlake.sources.keyed_table import KeyedTable
+from filmlake.sources.raw import RawTables
 from filmlake.streaming import catalog_streams as S
 from tests.conftest import as_bag
 
@@ -60,16 +64,52 @@ def test_late_older_answer_never_replaces_a_newer_one(spark, small_dir):
     assert got == [("tt0000001", "Movie", "2001-01-01")]
 
 
-def test_rating_stream_matches_the_batch_build(spark, small_dir):
+def _unrated_catalog(spark, folder, root):
+    raw = RawTables.from_folder(spark, folder)
+    unrated = Catalog(raw.replace(title_ratings=raw.stored("title_ratings").limit(0)), 2021)
+    store = CatalogStore(spark, root)
+    _, staged = store.stage("titles", unrated.titles, ["tconst"])
+    store.publish_tables({"titles": staged}, {"titles": unrated.titles.schema})
+
+
+def test_rating_stream_brings_the_written_titles_to_the_batch_build(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/title_ratings.parquet")
     root = tempfile.mkdtemp(prefix="filmlake-test-ratings-")
-    arrival = raw.withColumn("_arrival", F.pmod(F.xxhash64(*raw.columns), F.lit(3)))
-    titles = jobs.build_titles(spark, small_dir).select("tconst")
-    for wave in range(3):
-        _land(arrival.where(F.col("_arrival") == wave), f"{root}/landing", 1)
-        _run(S.stream_rating_updates(spark, f"{root}/landing", titles, root))
-    got = S.rating_table(spark, root).read()
-    assert as_bag(got.collect()) == as_bag(jobs.titles_with_ratings(spark, small_dir).collect())
+    _unrated_catalog(spark, small_dir, f"{root}/catalog")
+    # A made-up arrival number, so that the rows come in two runs with a restart in between.
+    waves = raw.withColumn("_arrival", F.pmod(F.xxhash64("num_votes", "tconst"), F.lit(2)))
+    for wave in range(2):
+        _land(waves.where(F.col("_arrival") == wave), f"{root}/landing", 1)
+        _run(S.stream_rating_updates(spark, f"{root}/landing", f"{root}/catalog", root))
+    titles = CatalogStore(spark, f"{root}/catalog").read("titles")
+    assert as_bag(titles.select("tconst", "rating").collect()) == as_bag(jobs.titles_with_ratings(spark, small_dir).collect())
+    assert as_bag(titles.drop("rating").collect()) == as_bag(jobs.open_catalog(spark, small_dir).titles.drop("rating").collect())
+
+
+def test_a_rating_batch_keeps_what_another_writer_changed_and_applies_once(spark, small_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="filmlake-test-merge-") + "/catalog"
+    _unrated_catalog(spark, small_dir, root)
+    store = CatalogStore(spark, root)
+    first = store.read("titles").first()["tconst"]
+    ratings = spark.createDataFrame([(first, Decimal("7.5")), ("tt-unknown", Decimal("1"))], "tconst string, rating decimal(18,6)")
+    real, interrupted = CatalogStore.stage, []
+
+    def stage(self, name, *args, **kwargs):
+        if not interrupted:  # someone else renames all titles while the batch is merged
+            interrupted.append(True)
+            other = CatalogStore(spark, root)
+            renamed = other.read("titles").withColumn("primary_title", F.lit("renamed"))
+            other.publish_tables({"titles": real(other, "titles", renamed, ["tconst"])[1]}, {"titles": renamed.schema})
+        return real(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(CatalogStore, "stage", stage)
+    assert S.merge_ratings(spark, root, ratings, "ratings", 0)
+    titles = store.read("titles")
+    assert titles.where("primary_title <> 'renamed'").count() == 0
+    assert [tuple(r) for r in titles.where("rating is not null").select("tconst", "rating").collect()] == [(first, Decimal("7.5"))]
+    assert not S.merge_ratings(spark, root, ratings.withColumn("rating", F.lit(None).cast("decimal(18,6)")), "ratings", 0)
+    assert store.read("titles").where("rating is not null").count() == 1
+
 
 
 def test_replayed_batch_is_not_applied_twice(spark):
