@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.plans import analytics as A
 from filmlake.plans import reports as R
 from filmlake.plans.catalog import Catalog, catalog_from_folder
+from filmlake.plans.release_dates import lookup_worklist as worklist
 from filmlake.plans.release_dates import publish_release_dates, read_release_dates, titles_with_release_dates, write_release_dates
 from filmlake.plans import graph as G
 from filmlake.plans import prediction as P
@@ -202,6 +203,10 @@ def fetch_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     return publish_release_dates(open_catalog(spark, folder), f"{work_dir(spark)}/release_dates")
 
 
+def lookup_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return worklist(open_catalog(spark, folder))
+
+
 def apply_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Write the release-date CSV, read it back and attach each title's date as text."""
     c = open_catalog(spark, folder)

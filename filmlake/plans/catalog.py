@@ -85,11 +85,10 @@ def build_person_professions(people: DataFrame) -> DataFrame:
 def build_person_known_for(people: DataFrame, titles: DataFrame) -> DataFrame:
     """Distinct (nconst, title_id) pairs of known-for titles that exist.
 
-    The semi-join on title_id runs first; the dedup then reuses its partitioning on title_id.
+    Repeats go first, by both columns, so that a title many people are known for isn't gathered in one task for it.
     """
-    pairs = bridge(people, "nconst", "known_for_titles", "title_id")
-    return prune_orphans(pairs, titles, "title_id", "tconst").dropDuplicates(["title_id", "nconst"]) \
-        .select("nconst", "title_id")
+    pairs = bridge(people, "nconst", "known_for_titles", "title_id", dedup=True)
+    return prune_orphans(pairs, titles, "title_id", "tconst").select("nconst", "title_id")
 
 
 # --- credit builds --------------------------------------------------------------------------

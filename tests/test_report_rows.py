@@ -45,6 +45,8 @@ def catalog(spark):
                                                                ("tt5", "production", "X"), ("tt5", "soundtrack", "X")]),
         "title_locations": table("tconst location_name certificate",
                                  [(t, "Oslo", None) for t in ("tt4", "tt5") for _ in range(3)] + [("tt3", "Oslo", "A"), ("tt4", "Oslo", "A")]),
+        "award_records": table("nconst award_name category is_winner tconst issued_year",
+                               [("nm1", "X", None, "True", t, "2001") for t in ("tt1", "tt1", "tt2", "tt7", None, None)]),
         "title_finance": spark.createDataFrame([("tt1", 10, 50), ("tt2", 90, 20), ("tt3", None, 999)],
                                                "tconst string, budget long, collections long"),
     }
@@ -52,6 +54,7 @@ def catalog(spark):
 
 
 EXPECTED = [
+    (reports.few_award_titles, {}, {"tt2", "tt7", None}),
     (reports.adult_lowest_rated, {}, {"tt2", "tt4"}),
     (reports.longest_running_series, {"as_of_year": 2021, "k": 2}, {"tt4", "tt5"}),
     (reports.widely_produced_series, {}, {"tt4"}),
