@@ -23,11 +23,15 @@ from filmlake.llm.ngram_trie import STEPS, NgramTrie, Smoothing, quantised
 from filmlake.llm.shared import stored, whole_text
 
 #: Text whose n-grams one slot holds, and text and documents that are sent together.
-SLOT_BYTES, BATCH_BYTES, BATCH_DOCS = 8_000_000, 8_000_000, 4000
+SLOT_BYTES, BATCH_BYTES, BATCH_DOCS = 5_000_000, 4_000_000, 4000
 #: How many of the most frequent words every task knows. Their number fits two bytes.
 COMMON = 60_000
+#: Words that a task holds before it adds them up.
+COUNTED_WORDS = 2_000_000
 #: N-grams of one word in a slot; those of a commoner word are dealt into several by the word before.
 SPLIT_WORDS = 500_000
+#: N-grams that are looked up at a time.
+_LOOKED_UP = 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,7 +100,7 @@ def count_words(texts: DataFrame) -> Words:
             for text in batch["text"]:
                 held.append(word_hashes(text))
                 size += len(held[-1])
-                if size > 5_000_000:
+                if size > COUNTED_WORDS:
                     yield added()
                     held, size = [], 0
         if held:
@@ -190,8 +194,11 @@ def _score_slot(words: Words, smoothing: Smoothing):
         del parts, codes, rows["data"]
         trie = NgramTrie(NgramTrie.to_bytes(ngrams[:, training], (words.common, words.counts), words.total, words.distinct,
                                             smoothing))
-        weight, context = trie.look_up(ngrams)
-        steps = weight - np.where(ngrams[0] == _END, 0, context)
+        steps = np.empty(ngrams.shape[1], np.int64)
+        for i in range(0, len(steps), _LOOKED_UP):
+            some = ngrams[:, i:i + _LOOKED_UP]
+            weight, context = trie.look_up(some)
+            steps[i:i + _LOOKED_UP] = weight - np.where(some[0] == _END, 0, context)
         counts = pd.Series(ngrams[0][training & rare]).value_counts(sort=False)
         seen = counts.reindex(ngrams[0][rare], fill_value=0).to_numpy().astype("<i8")
         out, start, start_rare = [], 0, 0
