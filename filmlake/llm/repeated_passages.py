@@ -6,8 +6,9 @@ windows are gathered by that hash, in runs of neighbours that share it:
 
 1. Runs with the same hash and content are settled without their text: the first stays, later ones go.
 2. The first runs of different contents with one hash may overlap in part, and a run may repeat its own
-   windows. Their texts are joined in document order and their windows ranked by all 100 bytes. Of equal
-   windows the first stays and the later ones go.
+   windows. Their texts are joined and their suffixes put in order. There, the nearest smaller positions on
+   both sides of a window give its longest previous factor: the longest match that starts earlier. A window
+   goes when that match is as long as itself.
 3. A hash with very many different contents is the edge of a passage that many documents share. Its windows
    are dealt out singly by their own content, so that no task gets all of them.
 """
@@ -81,22 +82,72 @@ def repeats_itself(starts: np.ndarray, lengths: np.ndarray, windows: np.ndarray)
     return out
 
 
-def earlier_matches(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For ascending window starts in ``text``, the index of the first window with the same bytes."""
-    codes, width = text.astype(np.uint64), 1
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the nearest smaller one before it, -1 if there is none.
+
+    Neighbouring blocks are joined, each twice as long as before. Only values without a smaller one before them in their
+    block look further, and only those without one as small after them can be found.
+    """
+    out = np.full(len(values), -1)
+    asking = lasting = np.arange(len(values))
+    lowest, span, shift = values, int(values.max(initial=0)) + 1, 0
+    while len(lowest) > 1:
+        left = lasting[lasting >> shift & 1 == 0]
+        second = np.flatnonzero(asking >> shift & 1)
+        ask = asking[second]
+        at = np.searchsorted((left >> shift) * span + values[left], ((ask >> shift) - 1) * span + values[ask]) - 1
+        found = (at >= 0) & (left[at] >> shift == (ask >> shift) - 1)
+        out[ask[found]] = left[at[found]]
+        asking = np.delete(asking, second[found])
+        lowest = np.append(lowest, [span] * (len(lowest) % 2))
+        stays = (lasting >> shift & 1 == 1) | (values[lasting] < lowest[lasting >> shift | 1])
+        lasting, lowest, shift = lasting[stays], lowest.reshape(-1, 2).min(axis=1), shift + 1
+    return out
+
+
+def longest_previous_factors(text: np.ndarray, starts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """For windows at ``starts`` of ``text``: how many of their bytes, up to all, also begin at a window of smaller position.
+
+    In the order of suffixes, the longest such match is with the nearest smaller position before or after.
+    """
+    codes, width = np.pad(text, (0, 32)).astype(np.uint64), 1
     while width < 8:
         codes = codes[:-width] << np.uint64(8 * width) | codes[width:]
         width *= 2
     ranks = np.unique(codes, return_inverse=True)[1]
+    equal = [(8, ranks)]
     for shift in (8, 16, 32, WINDOW - 64):  # order of suffixes by their first 16, 32, 64 and 100 bytes
         pairs = ranks[:-shift] * (int(ranks.max()) + 1) + ranks[shift:]
         ranks = np.unique(pairs, return_inverse=True)[1]
+        equal.append((2 * shift, ranks))
     order = np.argsort(ranks[starts], kind="stable")
-    ranked = ranks[starts][order]
-    first = np.ones(len(order), bool)
-    first[1:] = ranked[1:] != ranked[:-1]
+    sorted_starts, sorted_positions = starts[order], positions[order]
+    before = previous_smaller(sorted_positions)
+    after = previous_smaller(sorted_positions[::-1])[::-1]
+    after = np.where(after < 0, -1, len(order) - 1 - after)
+    longest = np.zeros(len(order), np.int64)
+    for other in (before, after):
+        here = np.flatnonzero(other >= 0)
+        a, b = sorted_starts[here], sorted_starts[other[here]]
+        whole = ranks[a] == ranks[b]
+        longest[here[whole]] = WINDOW
+        here, a, b = here[~whole], a[~whole], b[~whole]
+        length = np.zeros(len(here), np.int64)
+        for width, same in equal[3::-1]:
+            length += width * (same[a + length] == same[b + length])
+        for width in (4, 2, 1):
+            length += width * ((codes[a + length] ^ codes[b + length]) >> np.uint64(64 - 8 * width) == 0)
+        longest[here] = np.maximum(longest[here], length)
     out = np.empty(len(order), np.int64)
-    out[order] = order[np.flatnonzero(first)][np.cumsum(first) - 1]
+    out[order] = longest
+    return out
+
+
+def _positions(codes: np.ndarray) -> np.ndarray:
+    """The place of each code among the distinct ones. Quick if they are nearly in order."""
+    order = np.argsort(codes, kind="stable")
+    out = np.empty(len(codes), np.int64)
+    out[order] = np.cumsum(np.diff(codes[order], prepend=codes[order[:1]]) != 0)
     return out
 
 
@@ -229,10 +280,10 @@ def _compare_texts(rows: pd.DataFrame) -> pd.DataFrame:
         ends = np.cumsum(lengths)
         within = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
         offsets = np.cumsum(lengths + WINDOW - 1) - (lengths + WINDOW - 1)
-        first = earlier_matches(text, np.repeat(offsets, lengths) + within)
-        ids, keys, begins = (np.repeat(x, lengths) for x in (ids, keys, begins))
-        begins = begins + within
-        again = np.flatnonzero((ids != ids[first]) | (begins != begins[first]))
+        places = np.repeat(offsets, lengths) + within
+        keys, begins = np.repeat(keys, lengths), np.repeat(begins, lengths) + within
+        documents = np.repeat(np.cumsum(np.diff(ids, prepend=ids[:1]) != 0), lengths)
+        again = np.flatnonzero(longest_previous_factors(text, places, _positions(documents << 32 | begins)) == WINDOW)
         if len(again):  # neighbouring windows of a run in one row
             cut = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (within[again] == 0))
             out.append(pd.DataFrame({"key": keys[again[cut]],

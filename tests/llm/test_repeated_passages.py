@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from filmlake.llm import repeated_passages
@@ -60,3 +61,23 @@ def test_long_and_no_texts(make_docs, odd_rows):
     assert found[6]["n_removed"] == found[6]["n_bytes"] > 200_000 and found[6]["n_spans"] == 1
     assert found[2]["n_bytes"] == found[2]["n_spans"] == 0
     assert repeated_passages.remove_repeated_passages(make_docs([])).count() == 0
+
+
+def test_previous_smaller_and_longest_previous_factors():
+    rng = random.Random(5)
+    for n in (0, 1, 2, 3, 17, 64, 301):
+        for values in ([rng.randrange(n // 2 + 1) for _ in range(n)], list(range(n)), list(range(n))[::-1]):
+            plain = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
+            assert repeated_passages.previous_smaller(np.array(values, np.int64)).tolist() == plain
+
+    def common(a, b):
+        return next((k for k in range(100) if a[k] != b[k]), 100)
+
+    for letters in ("ab", "a", "abcdefgh"):
+        piece = "".join(rng.choices(letters, k=130))
+        raw = (piece + "".join(rng.choices(letters, k=90)) + piece[7:] + piece[:60]).encode()
+        starts = np.arange(len(raw) - 99)
+        positions = np.array(rng.sample(range(len(starts)), len(starts))) // 2
+        plain = [max((common(raw[i:], raw[j:]) for j in starts if positions[j] < positions[i]), default=0) for i in starts]
+        got = repeated_passages.longest_previous_factors(np.frombuffer(raw, np.uint8), starts, positions)
+        assert got.tolist() == plain
