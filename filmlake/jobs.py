@@ -16,7 +16,7 @@ from filmlake.plans.release_dates import publish_release_dates, read_release_dat
 from filmlake.plans import graph as G
 from filmlake.plans import prediction as P
 from filmlake.plans import sketches as S
-from filmlake.plans import dump_checks, suite, trends
+from filmlake.plans import casting, dump_checks, suite, trends
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
 from filmlake.plans.maintenance import write_catalog
 from filmlake.session import new_run_dir, work_dir
@@ -295,6 +295,14 @@ def person_career_span(spark: SparkSession, folder: str) -> DataFrame:
     return trends.person_career_span(open_catalog(spark, folder))
 
 
+def character_portrayals(spark: SparkSession, folder: str) -> DataFrame:
+    return casting.character_portrayals(open_catalog(spark, folder))
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return casting.similar_titles(open_catalog(spark, folder))
+
+
 def episode_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return trends.episode_numbering_gaps(open_catalog(spark, folder))
 
