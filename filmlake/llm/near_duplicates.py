@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 from filmlake.llm.components import connected_components
 from filmlake.llm.shared import stored, unused_names, whole_text
+from filmlake.session import new_run_dir
+from filmlake.sources.bucketed import write_bucketed
 
 #: Words in a shingle, and the similarity from which documents link, in percent.
 WORDS, PERCENT = 5, 80
@@ -252,13 +254,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
                      .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     links = stored(usable.select("doc_id", *key).join(classes, key).where(F.col("doc_id") != F.col("first"))
                    .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
-    sets = usable.join(classes, key, "left").where(F.coalesce("first", "doc_id") == F.col("doc_id"))
-    postings = stored(sets.select("doc_id", "n_shingles", "tokens", "prefix")
-                      .mapInPandas(_postings, _POSTING))
+    # Whole sets are the bulk of the data. Only those that may equal another one are dealt out to find representatives.
+    # All are then laid out by document once, and every later join brings its narrow pairs to them.
+    first = usable.where(F.col("digest").isNotNull()).join(classes, key, "left").where(
+        F.coalesce("first", "doc_id") == F.col("doc_id"))
+    columns = ["doc_id", "n_shingles", "tokens", "prefix"]
+    sets = write_bucketed(usable.where(F.col("digest").isNull()).select(*columns).unionByName(first.select(*columns)),
+                          new_run_dir(docs.sparkSession, "tables"), "doc_id")
+    postings = stored(sets.mapInPandas(_postings, _POSTING))
     several = postings.groupBy("token").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     postings = stored(postings.join(several, "token"))
-    candidates = postings.select(F.col("doc").alias("doc_id")).distinct()
-    sets = stored(sets.select("doc_id", "n_shingles", "tokens").join(candidates, "doc_id", "left_semi"))
     components = tried = None
     for turn in range(turns + 1):
         if components is None:
