@@ -227,12 +227,24 @@ def _some_pairs(postings: DataFrame, percent: int, turn: int) -> DataFrame:
     return pairs.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= 4 * 8 ** turn).select("a", "b")
 
 
-def _open_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs in different components. Of each shingle, the largest component is not compared with itself."""
-    parts = postings.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+def _placed(postings: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``postings`` with the component of each document, which is the document itself where it has no links yet."""
+    if components is None:
+        return postings.withColumn("component", F.col("doc"))
+    return postings.join(components.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
+
+
+def _open_pairs(postings: DataFrame, components: DataFrame | None, percent: int) -> DataFrame:
+    """All candidate pairs in different components. Of each shingle, the largest component is not compared with itself.
+
+    The shingles that lie in several components are found on narrow rows. Most shingles don't, so only the few
+    whole rows that are left are dealt out again for their components.
+    """
+    parts = _placed(postings.select("token", "doc"), components).groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
     split = stored(parts.groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                               F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts"))
-    rows = stored(postings.join(split, "token").select(
+    rows = stored(_placed(postings.join(split, "token"), components).select(
         "token", "main", F.struct(*_CARRIED).alias("p")))
     others = rows.where(F.col("p.component") != F.col("main")).select("token", F.col("p").alias("q"))
     once = (F.col("p.component") == F.col("main")) | (F.col("p.doc") < F.col("q.doc"))
@@ -266,12 +278,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     postings = stored(postings.join(several, "token"))
     components = tried = None
     for turn in range(turns + 1):
-        if components is None:
-            placed = postings.withColumn("component", F.col("doc"))
-        else:
-            placed = postings.join(components.withColumnRenamed("id", "doc"), "doc", "left").withColumn(
-                "component", F.coalesce("component", "doc"))
-        pairs = _some_pairs(placed, percent, turn) if turn < turns else _open_pairs(placed, percent)
+        pairs = (_some_pairs(_placed(postings, components), percent, turn) if turn < turns
+                 else _open_pairs(postings, components, percent))
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = links.unionByName(stored(_verified(pairs, sets, percent)))
