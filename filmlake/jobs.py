@@ -18,6 +18,7 @@ from filmlake.plans import prediction as P
 from filmlake.plans import sketches as S
 from filmlake.plans import casting, dump_checks, suite, trends
 from filmlake.plans.audit import catalog_key_violations, catalog_reference_violations, report_unknown_people
+from filmlake.plans.join_tables import open_join_tables, write_join_tables
 from filmlake.plans.maintenance import write_catalog
 from filmlake.session import new_run_dir, work_dir
 from filmlake.sources.catalog_store import CatalogStore
@@ -373,6 +374,13 @@ def profile_raw_dumps(spark: SparkSession, folder: str) -> DataFrame:
     return dump_checks.profile_raw_dumps(RawTables.from_folder(spark, folder))
 
 
+def director_scores_over_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The director scores, read from tables stored in buckets of the title, so that the join shuffles neither side."""
+    c, root = open_catalog(spark, folder), new_run_dir(spark, "join_tables")
+    write_join_tables(spark, root, {"titles": c.titles, "directors": c.directors})
+    return R.director_scores(Catalog(None, as_of_year(spark), tables=open_join_tables(spark, root)))
+
+
 def run_report_suite(spark: SparkSession, folder: str, director: str = BUSY_DIRECTOR) -> DataFrame:
     """Build and stage the catalogue once, then run and write the twenty reports over it."""
     raw = RawTables.from_folder(spark, folder)
