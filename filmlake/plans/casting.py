@@ -12,6 +12,9 @@ from filmlake.plans.catalog import Catalog
 from filmlake.plans.catalog_sql import CATALOG_CTES_SQL
 from filmlake.session import work_dir
 
+#: People on so many titles are busy: titles that share only such people are compared by crews.
+BUSY_FROM = 500
+
 
 def listed_texts(text: Column) -> Column:
     """The text elements of a JSON list, tabs and line breaks read as spaces. NULL if the text isn't wholly a list.
@@ -46,13 +49,54 @@ def _title_people(c: Catalog) -> DataFrame:
             .unionByName(c.writers.select("tconst", F.col("writer").alias("person"))).dropna().distinct())
 
 
-def similar_titles(c: Catalog, k: int = 10, min_shared: int = 2) -> DataFrame:
+def _pairs_by_rare_people(groups: DataFrame, min_shared: int) -> DataFrame:
+    """Both directions of each pair of groups that shares ``min_shared`` people, a rare one among them."""
+    early = F.slice("people", F.lit(1), F.least(F.size("rare"), F.size("people") - (min_shared - 1)))
+    meeting = groups.select("group", "people", F.explode(early).alias("person"))
+    other = meeting.select("person", F.col("group").alias("like"), F.col("people").alias("like_people"))
+    shared = F.array_intersect("people", "like_people")
+    pairs = (meeting.join(other, "person").where(F.col("group") < F.col("like")).withColumn("shared", shared)
+             .where((F.size("shared") >= min_shared) & (F.get("shared", F.lit(0)) == F.col("person")))  # each pair once
+             .select("group", "like", F.size("shared").alias("shared_people"),
+                     (F.size("people") + F.size("like_people") - F.size("shared")).alias("all_people")))
+    return pairs.select(F.explode(F.array(F.struct("group", "like"), F.struct(F.col("like").alias("group"), F.col("group").alias("like"))))
+                        .alias("pair"), "shared_people", "all_people").select("pair.*", "shared_people", "all_people")
+
+
+def _pairs_by_busy_people(groups: DataFrame, k: int, min_shared: int) -> DataFrame:
+    """For each group those that can be among its ``k`` best and share ``min_shared`` people, all of them busy.
+
+    Groups with the same busy people form a crew. Between two crews the number of shared people is fixed, so the groups with the
+    fewest people are the most alike. Hence only crews are compared, and of all groups that share one number of people with a crew
+    the ``k`` + 1 smallest are passed on to its groups (one of them may be the group itself).
+    """
+    groups = groups.where(F.size("busy") >= min_shared).select("group", "rare", "busy", F.size("people").alias("n"))
+    smallest = top_n_per_group(groups, ["busy"], [F.col("n").asc(), F.col("group").asc()], k + 1, "nth").checkpoint()
+    crews = smallest.where(F.col("nth") == 1).select("busy", F.struct("n", "group").alias("first"))
+    meeting = crews.select("busy", "first", F.explode(F.slice("busy", F.lit(1), F.size("busy") - (min_shared - 1))).alias("person"))
+    other = meeting.select("person", F.col("busy").alias("like_busy"), F.col("first").alias("like_first"))
+    shared = F.array_intersect("busy", "like_busy")
+    near = (meeting.join(other, "person").withColumn("shared", shared)
+            .where((F.size("shared") >= min_shared) & (F.get("shared", F.lit(0)) == F.col("person")))
+            .select("busy", "like_busy", "like_first", F.size("shared").alias("shared_people")))
+    near = top_n_per_group(near, ["busy", "shared_people"], [F.col("like_first").asc()], k + 1, "nth").drop("nth", "like_first")
+    members = smallest.select(F.col("busy").alias("like_busy"), F.col("group").alias("like"), F.col("n").alias("like_n"),
+                              F.col("rare").alias("like_rare"))
+    likes = top_n_per_group(near.join(members, "like_busy"), ["busy", "shared_people"], [F.col("like_n").asc(), F.col("like").asc()],
+                            k + 1, "nth")
+    likes = likes.groupBy("busy").agg(F.collect_list(F.struct("like", "like_n", "like_rare", "shared_people")).alias("likes"))
+    pairs = groups.join(likes, "busy").select("group", "n", "rare", F.explode("likes").alias("x")).select("group", "n", "rare", "x.*")
+    return (pairs.where((F.col("group") != F.col("like")) & ~F.arrays_overlap("rare", "like_rare"))
+            .select("group", "like", "shared_people", (F.col("n") + F.col("like_n") - F.col("shared_people")).alias("all_people")))
+
+
+def similar_titles(c: Catalog, k: int = 10, min_shared: int = 2, busy_from: int = BUSY_FROM) -> DataFrame:
     """For each title the ``k`` titles most like it: shared people divided by the people on at least one of both.
 
     Titles with the same people are compared once, as one group. People are put in one order, the rarest first. Groups that
-    share ``min_shared`` people then share one who isn't among the last ``min_shared`` - 1 of either, so people
-    credited on very many titles seldom bring groups together. Of each group only its first titles can be among
-    the best, so ``k`` + 1 of them are passed on.
+    share somebody with fewer than ``busy_from`` titles are compared one by one. Those that share only busier people
+    are too many for that, and are compared by crews. ``busy_from`` changes the work, not the result. Of each group only
+    its first titles can be among the best, so ``k`` + 1 of them are passed on.
     """
     if k < 1 or min_shared < 1:
         raise ValueError("k and min_shared must be at least 1")
@@ -61,23 +105,19 @@ def similar_titles(c: Catalog, k: int = 10, min_shared: int = 2) -> DataFrame:
     people = people.checkpoint()
     credits = people.groupBy("person").agg(F.count(F.lit(1)).alias("credits"))
     ordered = F.array_sort(F.collect_list(F.struct("credits", "person")))
-    titles = (people.join(credits, "person").groupBy("tconst").agg(ordered.alias("people"))
-              .select("tconst", F.col("people.person").alias("people")).where(F.size("people") >= min_shared))
+    titles = people.join(credits, "person").groupBy("tconst").agg(ordered.alias("people")).where(F.size("people") >= min_shared)
+    rare = F.size(F.filter("people", lambda x: x["credits"] < busy_from)).alias("n_rare")
+    titles = titles.select("tconst", F.col("people.person").alias("people"), rare)
     groups = titles.groupBy("people").agg(F.min("tconst").alias("group"))
     titles = titles.join(groups, "people").checkpoint()
-    groups = titles.where(F.col("tconst") == F.col("group")).select("group", "people")
-
-    early = F.slice("people", F.lit(1), F.size("people") - (min_shared - 1))
-    meeting = groups.select("group", "people", F.explode(early).alias("person"))
-    other = meeting.select("person", F.col("group").alias("like"), F.col("people").alias("like_people"))
-    shared = F.array_intersect("people", "like_people")
-    pairs = (meeting.join(other, "person").where(F.col("group") < F.col("like")).withColumn("shared", shared)
-             .where((F.size("shared") >= min_shared) & (F.get("shared", F.lit(0)) == F.col("person")))  # each pair once
-             .select("group", "like", F.size("shared").cast("long").alias("shared_people"),
-                     (F.size("people") + F.size("like_people") - F.size("shared")).alias("all_people")))
-    pairs = pairs.select("shared_people", (F.col("shared_people") / F.col("all_people")).alias("similarity"), F.explode(F.array(
-        F.struct("group", "like"), F.struct(F.col("like").alias("group"), F.col("group").alias("like")))).alias("pair"))
-    best = top_n_per_group(pairs.select("pair.*", "shared_people", "similarity"), ["group"],
+    groups = titles.where(F.col("tconst") == F.col("group")).select(
+        "group", "people", F.slice("people", F.lit(1), F.col("n_rare")).alias("rare"),
+        F.slice("people", F.col("n_rare") + 1, F.size("people")).alias("busy"))
+
+    pairs = _pairs_by_rare_people(groups, min_shared).unionByName(_pairs_by_busy_people(groups, k, min_shared))
+    pairs = pairs.select("group", "like", F.col("shared_people").cast("long").alias("shared_people"),
+                         (F.col("shared_people") / F.col("all_people")).alias("similarity"))
+    best = top_n_per_group(pairs, ["group"],
                            [F.col("similarity").desc(), F.col("like").asc()], k, "nth").drop("nth")
     itself = groups.select("group", F.col("group").alias("like"), F.size("people").cast("long").alias("shared_people"),
                            F.lit(1.0).alias("similarity"))
