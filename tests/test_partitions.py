@@ -10,7 +10,8 @@ from filmlake.plans.catalog import catalog_from_folder
 from tests.conftest import as_bag
 
 
-@pytest.mark.parametrize("job", [lambda c: audit.catalog_reference_violations(c.tables())], ids=["references"])
+@pytest.mark.parametrize("job", [lambda c: audit.catalog_reference_violations(c.tables()), lambda c: audit.catalog_key_violations(c.tables())],
+                         ids=["references", "keys"])
 def test_partitions_follow_the_size_of_the_input(spark, small_dir, monkeypatch, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     want = as_bag(job(catalog_from_folder(spark, small_dir, 2021)).collect())
