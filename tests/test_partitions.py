@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 
 from filmlake import session
-from filmlake.plans import audit
+from filmlake.plans import analytics, audit
 from filmlake.plans.catalog import catalog_from_folder
 from tests.conftest import as_bag
 
 
-@pytest.mark.parametrize("job", [lambda c: audit.catalog_reference_violations(c.tables()), lambda c: audit.catalog_key_violations(c.tables())],
-                         ids=["references", "keys"])
+@pytest.mark.parametrize("job", [lambda c: audit.catalog_reference_violations(c.tables()), lambda c: audit.catalog_key_violations(c.tables()),
+                                 analytics.busiest_people_per_year], ids=["references", "keys", "busiest people"])
 def test_partitions_follow_the_size_of_the_input(spark, small_dir, monkeypatch, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     want = as_bag(job(catalog_from_folder(spark, small_dir, 2021)).collect())
