@@ -13,6 +13,8 @@ cuts the lineage and lets a lost executor's work be recomputed from the last rou
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,21 @@ def _ensure_checkpoints(spark: SparkSession) -> None:
     work_dir(spark)
 
 
+@contextmanager
+def _layout_kept(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made inside remember how their rows are partitioned, so later joins on that key don't shuffle them again.
+
+    Adaptive plans, which may still change their partitions, forget it.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def credit_pairs(c: Catalog) -> DataFrame:
     """Distinct (tconst, nconst) over all credits, unknown people included."""
     return c.principals.select("tconst", "nconst").where(F.col("nconst").isNotNull()).distinct()
@@ -125,6 +142,13 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
     """
     spark = edges.sparkSession
     _ensure_checkpoints(spark)
+    edges = edges.select("src", "dst").checkpoint()
+    with _layout_kept(spark):
+        return _page_rank(edges, damping, tolerance)
+
+
+def _page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))

@@ -1,11 +1,12 @@
-"""Large inputs are planned in more partitions."""
+"""Large inputs are planned in more partitions, and the graph jobs deal their rows out once."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from filmlake import session
-from filmlake.plans import analytics, audit
+from filmlake.plans import analytics, audit, graph
 from filmlake.plans.catalog import catalog_from_folder
 from tests.conftest import as_bag
 
@@ -20,3 +21,13 @@ def test_partitions_follow_the_size_of_the_input(spark, small_dir, monkeypatch,
     assert int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")) > int(before)
     assert as_bag(found.collect()) == want
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_rows_laid_out_by_a_key_are_not_shuffled_for_it_again(spark):
+    graph._ensure_checkpoints(spark)
+    rows = spark.range(100).select((F.col("id") % 7).alias("src"), "id")
+    with graph._layout_kept(spark):
+        laid_out = rows.repartition(8, "src").checkpoint()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    plan = laid_out.groupBy("src").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
