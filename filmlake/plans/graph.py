@@ -103,26 +103,27 @@ def collaboration_distance(c: Catalog, source: str) -> DataFrame:
     """nconst and distance: fewest shared-title steps from ``source`` to every reachable person.
 
     Breadth-first search on the person-title graph: each round finds the titles of the newest
-    people not seen before, then the people on those titles not seen before. The visited sets are
-    checkpointed each round. No rows when ``source`` has no credit.
+    people not seen before, then the people on those titles not seen before. The credits are laid out
+    once by person and once by title, so a round shuffles only what it has newly found. No rows when ``source`` has no credit.
     """
     spark = c.principals.sparkSession
     _ensure_checkpoints(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = credit_pairs(c).checkpoint()
-    seen = pairs.where(F.col("nconst") == source).select("nconst").distinct() \
-        .select("nconst", F.lit(0).alias("distance")).checkpoint()
-    frontier = seen.select("nconst")
-    seen_titles = pairs.limit(0).select("tconst")
+    with _layout_kept(spark):
+        by_title = pairs.repartition(parts, "tconst").checkpoint()
+        by_person = pairs.repartition(parts, "nconst").checkpoint()
+    people = by_person.where(F.col("nconst") == source).select("nconst").distinct().checkpoint()
+    seen, seen_titles = people.select("nconst", F.lit(0).alias("distance")), by_title.limit(0).select("tconst")
     for step in count(1):
-        titles = (pairs.join(frontier, "nconst", "left_semi").select("tconst").distinct()
+        titles = (by_person.join(people, "nconst", "left_semi").select("tconst").distinct()
                   .join(seen_titles, "tconst", "left_anti")).checkpoint()
-        people = (pairs.join(titles, "tconst", "left_semi").select("nconst").distinct()
+        people = (by_title.join(titles, "tconst", "left_semi").select("nconst").distinct()
                   .join(seen.select("nconst"), "nconst", "left_anti")).checkpoint()
         if people.limit(1).count() == 0:
             return seen
-        seen = seen.unionByName(people.select("nconst", F.lit(step).alias("distance"))).checkpoint()
-        seen_titles = seen_titles.unionByName(titles).checkpoint()
-        frontier = people
+        seen = seen.unionByName(people.select("nconst", F.lit(step).alias("distance")))
+        seen_titles = seen_titles.unionByName(titles)
 
 
 def actor_director_edges(c: Catalog) -> DataFrame:
