@@ -16,7 +16,7 @@ from tests.conftest import as_bag
 def test_partitions_follow_the_size_of_the_input(spark, small_dir, monkeypatch, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     want = as_bag(job(catalog_from_folder(spark, small_dir, 2021)).collect())
-    monkeypatch.setattr(session, "INPUT_PER_PARTITION", 20_000)
+    monkeypatch.setattr(session, "INPUT_PER_PARTITION", 2_000)
     found = job(catalog_from_folder(spark, small_dir, 2021))
     assert int(found.sparkSession.conf.get("spark.sql.shuffle.partitions")) > int(before)
     assert as_bag(found.collect()) == want
