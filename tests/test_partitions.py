@@ -31,3 +31,23 @@ def test_rows_laid_out_by_a_key_are_not_shuffled_for_it_again(spark):
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     plan = laid_out.groupBy("src").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_scans_of_a_large_input_are_short(spark, monkeypatch):
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    assert session.session_for(spark, 1) is spark
+    monkeypatch.setattr(session, "SCANNED_PER_TASK", 1_000)
+    larger = session.session_for(spark, 1_000_000)
+    assert int(larger.conf.get(setting).rstrip("b")) == 1_000
+    assert larger.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("rows", [lambda c: c.directors], ids=["directors"])
+def test_pairs_are_dealt_out_before_they_are_compared(spark, small_dir, rows):
+    plan = rows(catalog_from_folder(spark, small_dir, 2021))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    dealt = next(i for i, line in enumerate(lines) if "REPARTITION_BY_COL" in line)
+    assert any("Aggregate" in line for line in lines[:dealt])
+    assert not any("Aggregate" in line for line in lines[dealt:])
