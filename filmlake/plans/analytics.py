@@ -16,7 +16,7 @@ from filmlake.functions.casts import safe_int
 from filmlake.functions.stats import mean_as_double
 from filmlake.functions.text import normalize_text_value, normalized
 from filmlake.operators.integrity import prune_orphans
-from filmlake.operators.relational import first_per_group, latest_per_key, top_n_per_group
+from filmlake.operators.relational import distinct_rows, first_per_group, latest_per_key, top_n_per_group
 from filmlake.plans.catalog import Catalog
 from filmlake.plans.catalog_sql import CATALOG_CTES_SQL, RELEASE_DATES_CTES_SQL, safe_int_sql
 
@@ -211,7 +211,7 @@ def co_star_pairs(c: Catalog, min_shared: int = 3) -> DataFrame:
 
 def busiest_people_per_year(c: Catalog, k: int = 3) -> DataFrame:
     """Per start year, the ``k`` people credited on the most distinct titles of that year."""
-    pairs = c.principals.select("tconst", "nconst").distinct()
+    pairs = distinct_rows(c.principals, "tconst", "nconst")
     dated = pairs.join(c.base_titles.where(F.col("start_year").isNotNull()).select("tconst", "start_year"), "tconst")
     counts = dated.groupBy("start_year", "nconst").agg(F.count(F.lit(1)).alias("title_count"))
     ranked = top_n_per_group(counts, ["start_year"], [F.col("title_count").desc(), F.col("nconst").asc()],
