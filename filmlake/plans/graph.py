@@ -20,6 +20,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.operators.relational import distinct_rows
 from filmlake.plans.catalog import Catalog
 from filmlake.session import work_dir
 
@@ -48,7 +49,7 @@ def _layout_kept(spark: SparkSession) -> Iterator[None]:
 
 def credit_pairs(c: Catalog) -> DataFrame:
     """Distinct (tconst, nconst) over all credits, unknown people included."""
-    return c.principals.select("tconst", "nconst").where(F.col("nconst").isNotNull()).distinct()
+    return distinct_rows(c.principals.where(F.col("nconst").isNotNull()), "tconst", "nconst")
 
 
 def star_edges(pairs: DataFrame) -> DataFrame:

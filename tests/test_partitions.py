@@ -44,7 +44,7 @@ def test_scans_of_a_large_input_are_short(spark, monkeypatch):
     assert spark.conf.get(setting) == before
 
 
-@pytest.mark.parametrize("rows", [lambda c: c.directors], ids=["directors"])
+@pytest.mark.parametrize("rows", [graph.credit_pairs, lambda c: c.directors], ids=["credits", "directors"])
 def test_pairs_are_dealt_out_before_they_are_compared(spark, small_dir, rows):
     plan = rows(catalog_from_folder(spark, small_dir, 2021))._jdf.queryExecution().executedPlan().toString()
     lines = plan.splitlines()
