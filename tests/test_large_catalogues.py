@@ -43,3 +43,18 @@ def test_loads_of_a_large_input_use_more_partitions(spark, small_dir, monkeypatc
     monkeypatch.setattr(session, "INPUT_PER_PARTITION", 2_000)
     stats = jobs.load_catalog(spark, small_dir)
     assert int(stats.sparkSession.conf.get("spark.sql.shuffle.partitions")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_few_tasks_write_rows_that_are_dealt_out(spark):
+    rows = spark.range(0, 400, 1, 40).select(F.lit("a").alias("key"), "id")
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="filmlake-test-writers-"), buckets=4)
+    folder, written = store.stage("t", rows, ["key"], dealt=True)
+    assert len(list(Path(folder).glob("*/part-*"))) <= spark.sparkContext.defaultParallelism
+    assert as_bag(store.read_staged(written, rows.schema).collect()) == as_bag(rows.collect())
+
+
+def test_many_small_files_are_read_by_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="filmlake-test-small-files-") + "/t"
+    spark.range(0, 400, 1, 100).write.parquet(folder)
+    larger = session.session_for(spark, 1 << 30)
+    assert larger.read.parquet(folder).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
