@@ -109,7 +109,7 @@ def merge_ratings(spark: SparkSession, catalog: str, ratings: DataFrame, stream:
         touched = [b for (b,) in ratings.select(bucket).distinct().collect()]  # at most a small number for each bucket
         old = {entry_name("titles", b): entries[entry_name("titles", b)] for b in touched if entry_name("titles", b) in entries}
         merged = update_from(store.read_staged(old, schema), ratings, "tconst", ["rating"]).select(*schema.names)
-        _, written = store.stage("titles", merged, ["tconst"], only=touched) if old else ("", {})
+        _, written = store.stage("titles", merged, ["tconst"], only=touched, dealt=True) if old else ("", {})
         try:
             store.commit(written, meta={**meta, applied: batch_id}, based_on=version)
             return True

@@ -12,6 +12,7 @@ from filmlake.plans.catalog import Catalog
 from filmlake.schemas import DUMP_COLUMNS
 from filmlake.sources.catalog_store import CatalogStore
 from filmlake.sources.raw import RawTables
+from filmlake.streaming.catalog_streams import merge_ratings
 from tests.conftest import as_bag
 
 
@@ -58,3 +59,19 @@ def test_many_small_files_are_read_by_few_tasks(spark):
     spark.range(0, 400, 1, 100).write.parquet(folder)
     larger = session.session_for(spark, 1 << 30)
     assert larger.read.parquet(folder).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_arriving_ratings_are_merged_into_few_files(spark):
+    """Without adaptive execution, as in a stream, and with ratings that are too many to be copied."""
+    stream = session.separate_session(spark)
+    for key, value in {"adaptive.enabled": "false", "shuffle.partitions": "40", "autoBroadcastJoinThreshold": "-1"}.items():
+        stream.conf.set(f"spark.sql.{key}", value)
+    root = tempfile.mkdtemp(prefix="filmlake-test-merge-")
+    titles = stream.range(400).select(F.col("id").cast("string").alias("tconst"), F.lit(1).cast("decimal(18,6)").alias("rating"))
+    store = CatalogStore(stream, root, buckets=1)
+    store.publish_tables({"titles": store.stage("titles", titles, ["tconst"])[1]}, {"titles": titles.schema})
+    ratings = titles.where("tconst < 100").withColumn("rating", F.lit(2).cast("decimal(18,6)"))
+    assert merge_ratings(stream, root, ratings, "ratings", 0)
+    [folder] = store.entries("titles").values()
+    assert len(list(Path(folder).glob("part-*"))) <= spark.sparkContext.defaultParallelism
+    assert as_bag(store.read("titles").groupBy("rating").count().collect()) == [(1.0, 300), (2.0, 100)]
