@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from filmlake import jobs, session
+from filmlake.plans import maintenance
 from filmlake.plans.catalog import Catalog
 from filmlake.schemas import DUMP_COLUMNS
 from filmlake.sources.catalog_store import CatalogStore
@@ -61,6 +62,29 @@ def test_many_small_files_are_read_by_few_tasks(spark):
     assert larger.read.parquet(folder).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_few_ids_are_deleted_without_dealing_out_the_tables(spark, small_dir, monkeypatch):
+    root, plans = tempfile.mkdtemp(prefix="filmlake-test-delete-"), []
+    unjoined = session.separate_session(spark)
+    unjoined.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    maintenance.write_catalog(unjoined, root, Catalog(RawTables.from_folder(unjoined, small_dir), 2021).tables(), require_valid_keys=False)
+    blocked = [("person_professions", "nconst"), ("directors", "director"), ("writers", "writer"), ("person_awards", "nconst")]
+    store = CatalogStore(unjoined, root)
+    ids = store.read("people").select("nconst")
+    for table, column in blocked:
+        ids = ids.join(store.read(table).select(F.col(column).alias("nconst")), "nconst", "left_anti")
+    n, before = ids.distinct().count(), store.read("people").count()
+    stage_all = maintenance._stage_all
+
+    def watched(store, tables, dealt):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in tables.values())
+        return stage_all(store, tables, dealt)
+
+    monkeypatch.setattr(maintenance, "_stage_all", watched)
+    counts = {r["table_name"]: r for r in maintenance.delete_entities(unjoined, root, "people", ids).collect()}
+    assert n and counts["people"]["rows_before"] == before and counts["people"]["rows_after"] == before - n
+    assert plans and all("BroadcastHashJoin" in p for p in plans)
+
+
 def test_arriving_ratings_are_merged_into_few_files(spark):
     """Without adaptive execution, as in a stream, and with ratings that are too many to be copied."""
     stream = session.separate_session(spark)
