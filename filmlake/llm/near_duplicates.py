@@ -39,7 +39,7 @@ SLOT_BYTES, BATCH_DOCS, BATCH_CHARS = 16_000_000, 2000, 8_000_000
 _LOW_BITS = 40
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: 64-bit words of the parity bits that sum up a set for the suffix filter.
-_PARITY_WORDS = 8
+_PARITY_WORDS = 6
 _PARITIES = [f"parity{i}" for i in range(_PARITY_WORDS)]
 _CARRIED = ["doc", "size", "place", "alone", *_PARITIES, "component"]
 _POSTING = ", ".join(f"{c} long" for c in ("token", "doc", "size", "place", "alone", *_PARITIES))
@@ -59,13 +59,31 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(runs ^ runs >> np.uint64(29))
 
 
-_SLICE = "batch string, slot int, ids array<long>, sizes binary, counts binary, low binary, high binary"
-_SHARED = "batch string, ids array<long>, sizes binary, docs binary, tokens binary, frequencies binary"
+_SLICE = "batch string, slot int, ids array<long>, sizes binary, docs binary, low binary, high binary"
+_SHARED = _SLICE + ", frequencies binary"
 _SETS = "doc_id long, n_shingles long, tokens binary, prefix int, digest string"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of at least 0, in a byte each if they fit."""
+    return numbers.astype("u1" if numbers.max(initial=0) < 256 else "<u4").tobytes()
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that :func:`_packed` got."""
+    return np.frombuffer(packed, f"<u{len(packed) // n}" if n else "u1").astype(np.int64)
+
+
+def _hashes(low: bytes, high: bytes) -> np.ndarray:
+    """The bits of shingles besides their slot."""
+    return np.frombuffer(low, "<u4").astype(np.int64) | np.frombuffer(high, "u1").astype(np.int64) << 32
+
+
 def _sliced(slots: int, words: int):
-    """Packs the sets of some documents by slot. One slot's row also carries the documents' ids and sizes."""
+    """Packs the sets of some documents by slot. One slot's row also carries the documents' ids and sizes.
+
+    The document of each shingle is given by its distance from the one before, so a row's size doesn't depend on the number of documents.
+    """
     def pack(ids: list, texts: list) -> pd.DataFrame:
         sets = [shingles(t, words) for t in texts]
         sizes = np.array([len(s) for s in sets], "<u4")
@@ -78,10 +96,9 @@ def _sliced(slots: int, words: int):
         for k in range(slots):
             mine = order[ends[k]:ends[k + 1]]
             if len(mine) or k == home:
-                counts = np.bincount(docs[mine], minlength=len(sets)).astype("<u4")
-                rows.append((name, k, ids if k == home else None, sizes.tobytes() if k == home else None, counts.tobytes(),
+                rows.append((name, k, ids if k == home else None, sizes.tobytes() if k == home else None, _packed(np.diff(docs[mine], prepend=0)),
                              hashes[mine].astype("<u4").tobytes(), (hashes[mine] >> np.uint64(32)).astype("u1").tobytes()))
-        return pd.DataFrame(rows, columns=["batch", "slot", "ids", "sizes", "counts", "low", "high"])
+        return pd.DataFrame(rows, columns=["batch", "slot", "ids", "sizes", "docs", "low", "high"])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,28 +117,29 @@ def _sliced(slots: int, words: int):
 
 def _count_slot(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one slot: the shingles that several documents have, with the number of documents."""
-    slot = int(rows["slot"].iloc[0]) << _LOW_BITS
-    values = np.concatenate([np.frombuffer(low, "<u4").astype(np.int64) | np.frombuffer(high, "u1").astype(np.int64) << 32
-                             for low, high in zip(rows["low"], rows["high"], strict=True)])
+    values = np.concatenate([_hashes(low, high) for low, high in zip(rows["low"], rows["high"], strict=True)])
     _, inverse, frequency = np.unique(values, return_inverse=True, return_counts=True)
     frequency = frequency[inverse]
     out, start = [], 0
-    for batch, ids, sizes, counts in zip(rows["batch"], rows["ids"], rows["sizes"], rows["counts"], strict=True):
-        docs = np.repeat(np.arange(len(counts) // 4, dtype="<u4"), np.frombuffer(counts, "<u4"))
-        here = slice(start, start + len(docs))
-        start += len(docs)
-        shared = frequency[here] > 1
+    for batch, slot, ids, sizes, docs, low, high in rows[["batch", "slot", "ids", "sizes", "docs", "low", "high"]].itertuples(index=False):
+        n = len(high)
+        here = frequency[start:start + n]
+        start += n
+        shared = here > 1
         if shared.any() or ids is not None:
-            out.append((batch, ids, sizes, docs[shared].tobytes(), (values[here][shared] | slot).tobytes(),
-                        frequency[here][shared].astype("<u4").tobytes()))
-    return pd.DataFrame(out, columns=["batch", "ids", "sizes", "docs", "tokens", "frequencies"])
+            docs = np.cumsum(_unpacked(docs, n))[shared]
+            out.append((batch, slot, ids, sizes, _packed(np.diff(docs, prepend=0)), np.frombuffer(low, "<u4")[shared].tobytes(),
+                        np.frombuffer(high, "u1")[shared].tobytes(), _packed(here[shared])))
+    return pd.DataFrame(out, columns=["batch", "slot", "ids", "sizes", "docs", "low", "high", "frequencies"])
 
 
 def _order_sets(percent: int):
     """Puts the shared shingles of a batch's documents in order and finds how many belong to the prefix."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        docs, tokens, frequencies = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in
-                                     (("docs", "<u4"), ("tokens", "<i8"), ("frequencies", "<u4")))
+        docs = np.concatenate([np.cumsum(_unpacked(d, len(high))) for d, high in zip(rows["docs"], rows["high"], strict=True)])
+        frequencies = np.concatenate([_unpacked(f, len(high)) for f, high in zip(rows["frequencies"], rows["high"], strict=True)])
+        tokens = np.concatenate([_hashes(low, high) | int(slot) << _LOW_BITS
+                                 for slot, low, high in zip(rows["slot"], rows["low"], rows["high"], strict=True)])
         order = np.lexsort((tokens, frequencies, docs))
         tokens, home = tokens[order], rows[rows["sizes"].notna()]
         out = []

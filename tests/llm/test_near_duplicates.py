@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pytest
 
 from filmlake.llm import near_duplicates
@@ -67,3 +68,9 @@ def test_components_of_chains_and_stars(spark):
     found = {r["id"]: r["component"] for r in
              connected_components(spark.createDataFrame(links, "a long, b long").repartition(16)).collect()}
     assert found == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}, 200: 200, 300: 200}
+
+
+def test_packed_sets_do_not_grow_with_the_number_of_slots():
+    docs = pd.DataFrame({"doc_id": range(300), "text": [f"w{i} b c d e f" for i in range(300)]})
+    [rows] = near_duplicates._sliced(1000, 5)([docs])
+    assert sum(map(len, rows["high"])) == 600 and sum(map(len, rows["docs"])) <= 4 * 600
